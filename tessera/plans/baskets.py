@@ -69,3 +69,13 @@ def mine_basket_rules(spark: SparkSession, data_dir: str, out_dir: str | None =
     saved_rules = spark.read.parquet(f"{target}/rules")
     B.complete_baskets(parsed_baskets(spark, data_dir), saved_rules).write.parquet(f"{target}/predictions")
     return saved_rules
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -------------
+
+PARSE_BASKETS_SQL = """
+WITH s AS (
+  SELECT basket_id, list_filter(string_split(coalesce(items, ''), ' '), lambda x: x <> '') AS l
+  FROM baskets)
+SELECT basket_id, list_filter(l, lambda x, i: list_position(l, x) = i) AS items FROM s
+"""

@@ -305,3 +305,68 @@ def sink_labeled_text(spark: SparkSession, data_dir: str, path: str | None = Non
     target = path or new_dir(spark, "labeled-text")
     written.select("line").write.mode("errorifexists").text(target)
     return written
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -------------
+
+PARSED_LINES_SQL = r"""
+SELECT line_id, line, strpos(line, ',') AS c,
+       regexp_replace(CASE WHEN strpos(line, ',') > 0 THEN substr(line, 1, strpos(line, ',') - 1) END,
+                      '^\s+|\s+$', '', 'g') AS cat,
+       CASE WHEN strpos(line, ',') > 0 THEN substr(line, strpos(line, ',') + 1) END AS txt
+FROM corpus_lines
+"""
+
+SCAN_LABELED_TEXT_SQL = f"""
+SELECT line_id, coalesce(c > 0 AND cat <> '' AND txt <> '', false) AS valid,
+       CASE WHEN c > 0 AND cat <> '' AND txt <> '' THEN cat END AS category,
+       CASE WHEN c > 0 AND cat <> '' AND txt <> '' THEN txt END AS text
+FROM ({PARSED_LINES_SQL})
+"""
+
+VALID_LINES_SQL = f"SELECT line_id, category, text FROM ({SCAN_LABELED_TEXT_SQL}) WHERE valid"
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT line_id,
+       CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8)) AS UBIGINT) % 100 >= 90
+            THEN 'test' ELSE 'train' END AS split
+FROM ({VALID_LINES_SQL})
+"""
+
+TOKENS_SQL = rf"""
+SELECT line_id, category,
+       CASE WHEN regexp_replace(lower(text), '\s+$', '') = '' THEN []::VARCHAR[]
+            ELSE string_split_regex(regexp_replace(lower(text), '\s+$', ''), '\s') END AS tokens
+FROM ({VALID_LINES_SQL})
+"""
+
+TOKENIZE_CORPUS_SQL = f"""
+SELECT line_id, CAST(unnest(range(len(tokens))) AS INTEGER) AS pos, unnest(tokens) AS token
+FROM ({TOKENS_SQL})
+"""
+
+CORPUS_CLASS_DISTRIBUTION_SQL = f"""
+SELECT category, count(*) AS n_lines, count(DISTINCT text) AS n_distinct_texts,
+       count(*) / sum(count(*)) OVER () AS share
+FROM ({VALID_LINES_SQL}) GROUP BY category
+"""
+
+CORPUS_TOP_TERMS_PER_CLASS_SQL = f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, token, n FROM (
+  SELECT category, token, count(*) AS n,
+         row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, token) AS rank
+  FROM (SELECT category, unnest(tokens) AS token FROM ({TOKENS_SQL}))
+  WHERE token <> '' GROUP BY category, token)
+WHERE rank <= 20
+"""
+
+PREVIEW_LABELED_CORPUS_SQL = f"""
+SELECT v.line_id, v.category, v.text, t.tokens AS words
+FROM ({VALID_LINES_SQL}) v JOIN ({TOKENS_SQL}) t USING (line_id)
+ORDER BY v.line_id LIMIT 2
+"""
+
+SINK_LABELED_TEXT_SQL = f"""
+SELECT line_id, category || ',' || array_to_string(list_filter(tokens, lambda t: t <> ''), ' ') AS line
+FROM ({TOKENS_SQL})
+"""
