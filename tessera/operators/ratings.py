@@ -211,6 +211,9 @@ def cooccurring_pairs(latest: DataFrame, min_users: int = 20, chunk: int = 256)
     chunked = kept.join(degree, "user_id").withColumn(
         "_chunks", F.ceil(F.col("_d") / chunk).cast("int")
     ).withColumn("_c", F.pmod(F.xxhash64("item_id"), F.col("_chunks")).cast("int"))
+    # Both sides of the self-join read this table; writing it once to the
+    # checkpoint folder keeps them from each re-running the deduplication.
+    chunked = chunked.checkpoint()
     left = chunked.select(
         "user_id",
         F.col("_c").alias("_i"),

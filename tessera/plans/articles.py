@@ -109,13 +109,23 @@ def latest_words(spark: SparkSession, data_dir: str, seg: S.Segmenter | None = N
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: articles, Han words and Han words the dictionary lacks."""
-    seg = S.Segmenter(normalized_lexicon(spark, data_dir))
+    lexicon = normalized_lexicon(spark, data_dir)
+    seg = S.Segmenter(lexicon)
     docs = latest_words(spark, data_dir, seg)
     han = F.filter("words", lambda w: S.is_han_word(w))
-    return docs.groupBy("site").agg(
+    if seg.by_length is not None:
+        per_article = docs.select("site", F.size(han).alias("_han"), seg.unknown_han_count("words").alias("_unknown"))
+    else:
+        # Dictionary too large to inline: look the words up with a join.
+        known = lexicon.select(F.col("word").alias("_w")).withColumn("_known", F.lit(True))
+        words = docs.select("newsid", "site", F.explode_outer(han).alias("_w")).join(known, "_w", "left")
+        per_article = words.groupBy("newsid", "site").agg(
+            F.count("_w").alias("_han"), F.count_if(F.col("_w").isNotNull() & F.col("_known").isNull()).alias("_unknown")
+        )
+    return per_article.groupBy("site").agg(
         F.count(F.lit(1)).alias("n_articles"),
-        F.sum(F.size(han)).cast("bigint").alias("n_han_words"),
-        F.sum(seg.unknown_han_count("words")).cast("bigint").alias("n_unknown"),
+        F.sum("_han").cast("bigint").alias("n_han_words"),
+        F.sum("_unknown").cast("bigint").alias("n_unknown"),
     ).withColumn("unknown_share", F.try_divide(F.col("n_unknown"), F.col("n_han_words")).cast("double"))
 
 
@@ -187,10 +197,10 @@ def score_articles(
 def scored_articles_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored articles per site, latest-crawl day and predicted category."""
     model = NaiveBayesText.load(spark, trained(spark, data_dir).model_path)
-    articles = news_articles(spark, data_dir)
-    scored = score_articles(articles, model, normalized_lexicon(spark, data_dir))
-    latest = A.latest_crawls(articles, ["newsid", "site", "category", "crawled_at"])
-    joined = latest.join(scored, "newsid")
+    keys = ["newsid", "site", "category", "crawled_at"]
+    latest = A.latest_crawls(news_articles(spark, data_dir), [*keys, "text"])
+    docs = S.Segmenter(normalized_lexicon(spark, data_dir)).add_words(latest, "text", "tokens")
+    joined = model.predict(docs, keys)
     return joined.groupBy("site", utc_date("crawled_at").alias("day"), "prediction").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.count("category").alias("n_labeled"),

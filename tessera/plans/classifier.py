@@ -72,8 +72,7 @@ def run_training(
     saved = bayes.NaiveBayesText.load(spark, folder)
     corpus.malformed_lines(lines).write.parquet(quarantine)
     held_out = docs.where(F.col("split") == "test")
-    predicted = saved.predict(held_out, ["line_id"])
-    predictions = held_out.select("line_id", "category").join(predicted, "line_id")
+    predictions = saved.predict(held_out, ["line_id", "category"])
     return ClassifierRun(model_path=folder, quarantine_path=quarantine, predictions=predictions)
 
 

@@ -54,9 +54,24 @@ def _first_arrivals(
 
 
 def dedupe_ratings(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """One row per rating event (user, film, rated_at): its first-arrived copy."""
-    _first_arrivals(spark, stream, EVENT_KEY, R.first_deliveries, table_path, checkpoint)
-    return BatchTable(spark, table_path).read().drop("batch")
+    """One row per rating event (user, film, rated_at): its first-arrived copy.
+
+    The earliest copy per event is a streaming ``min`` kept in the state
+    store, one small row per event, so each micro-batch costs what it reads
+    however far apart the copies arrive.  Each micro-batch writes the events
+    it touched; since the minimum never changes back, the newest row per event
+    in the table is its first-arrived copy.
+    """
+    firsts = stream.groupBy(*EVENT_KEY).agg(F.min(F.struct("ingested_at", "rating")).alias("m")).select(
+        "user_id", "item_id", F.col("m.rating").alias("rating"), "rated_at",
+        F.col("m.ingested_at").alias("ingested_at"),
+    )
+    table = BatchTable(spark, table_path)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: table.write(batch, batch_id)
+    ).option("checkpointLocation", checkpoint)
+    _run(writer)
+    return table.newest_per_key(EVENT_KEY)
 
 
 def clean_articles(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
