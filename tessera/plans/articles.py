@@ -292,3 +292,7 @@ SELECT d.newsid, d.crawled_at,
 FROM docs d LEFT JOIN cut c USING (rid)
 GROUP BY d.rid, d.newsid, d.crawled_at
 """
+
+UPSERT_NEWS_ARTICLES_SQL = f"""
+SELECT newsid, site, url, title, text, category, crawled_at, ingested_at, versions FROM ({LATEST_CRAWLS_SQL})
+"""

@@ -369,3 +369,161 @@ SINK_LABELED_TEXT_SQL = f"""
 SELECT line_id, category || ',' || array_to_string(list_filter(tokens, lambda t: t <> ''), ' ') AS line
 FROM ({TOKENS_SQL})
 """
+
+# MurmurHash3 x86-32 of each distinct token's UTF-8 bytes, seed 42, as a
+# 500,000-bucket index: 32-bit words read little-endian, the tail zero-padded.
+TOKEN_BUCKETS_SQL = """
+SELECT token, CAST((((CASE WHEN h >= 2147483648 THEN CAST(h AS BIGINT) - 4294967296 ELSE CAST(h AS BIGINT) END) % 500000) + 500000)
+                   % 500000 AS INTEGER) AS bucket
+FROM (
+  SELECT token, xor(f3, f3 >> 16) AS h FROM (
+    SELECT token, (xor(f2, f2 >> 13) * 3266489909) % 4294967296 AS f3 FROM (
+      SELECT token, (xor(f1, f1 >> 16) * 2246822507) % 4294967296 AS f2 FROM (
+        SELECT token, xor(xor(folded, ks[len(ks)]), n) AS f1 FROM (
+          SELECT token, n, ks,
+                 list_reduce(list_prepend(CAST(42 AS UBIGINT), ks[1:len(ks) - 1]),
+                             lambda h, k: ((((xor(h, k) << 13) | (xor(h, k) >> 19)) % 4294967296) * 5
+                                           + 3864292196) % 4294967296) AS folded
+          FROM (
+            SELECT token, n,
+                   list_transform(words, lambda w:
+                     ((((((w * 3432918353) % 4294967296) << 15)
+                        | (((w * 3432918353) % 4294967296) >> 17)) % 4294967296) * 461845907)
+                     % 4294967296) AS ks
+            FROM (
+              SELECT token, CAST(strlen(token) AS UBIGINT) AS n,
+                     list_transform(range(CAST(strlen(token) // 4 + 1 AS BIGINT)), lambda i:
+                       CAST(('0x' || substr(hx, i * 8 + 7, 2) || substr(hx, i * 8 + 5, 2)
+                             || substr(hx, i * 8 + 3, 2) || substr(hx, i * 8 + 1, 2)) AS UBIGINT)) AS words
+              FROM (SELECT token, hex(encode(token)) || '00000000' AS hx FROM tokens))))))))
+"""
+
+SPLIT_TOKENS_SQL = f"""
+SELECT t.line_id, t.category, s.split, t.tokens
+FROM ({TOKENS_SQL}) t JOIN ({SPLIT_TRAIN_TEST_SQL}) s USING (line_id)
+"""
+
+# Bucket counts, IDF, TF-IDF weights, class statistics and term weights of the
+# corpus, as a chain of CTEs that the Naive Bayes statements below extend.
+NB_CTES_SQL = f"""
+WITH docs AS ({SPLIT_TOKENS_SQL}),
+occ AS (SELECT line_id, category, split, unnest(tokens) AS token FROM docs),
+tokens AS (SELECT DISTINCT token FROM occ),
+buckets AS ({TOKEN_BUCKETS_SQL}),
+tf AS (SELECT line_id, category, split, bucket, CAST(count(*) AS DOUBLE) AS tf
+       FROM occ JOIN buckets USING (token) GROUP BY ALL),
+ntrain AS (SELECT count(*) AS n FROM docs WHERE split = 'train'),
+idf AS (SELECT bucket, count(*) AS df, ln((max(ntrain.n) + 1.0) / (count(*) + 1.0)) AS idf
+        FROM tf, ntrain WHERE split = 'train' GROUP BY bucket),
+w AS (SELECT tf.line_id, tf.category, tf.split, tf.bucket,
+             tf.tf * coalesce(idf.idf, ln(ntrain.n + 1.0)) AS weight
+      FROM tf LEFT JOIN idf USING (bucket), ntrain),
+cls AS (SELECT category, count(*) AS n_lines FROM docs WHERE split = 'train' GROUP BY category),
+s AS (SELECT category, bucket, sum(weight) AS s FROM w WHERE split = 'train' GROUP BY ALL),
+tot AS (SELECT c.category, c.n_lines, coalesce(sum(s.s), 0) AS tot
+        FROM cls c LEFT JOIN s USING (category) GROUP BY ALL),
+pri AS (SELECT category, n_lines, tot,
+               CAST(row_number() OVER (ORDER BY category) - 1 AS DOUBLE) AS label,
+               ln((n_lines + 1.0) / ((SELECT n FROM ntrain) + (SELECT count(*) FROM cls))) AS log_prior,
+               ln(1.0 / (tot + 500000.0)) AS log_default
+        FROM tot),
+theta AS (SELECT p.category, i.bucket, ln((coalesce(s.s, 0) + 1.0) / (p.tot + 500000.0)) AS log_theta
+          FROM pri p CROSS JOIN idf i LEFT JOIN s ON s.category = p.category AND s.bucket = i.bucket),
+scores AS (
+  SELECT d.line_id, p.category,
+         p.log_prior + coalesce(sum(w.weight * coalesce(th.log_theta, p.log_default)), 0) AS score
+  FROM (SELECT line_id FROM docs WHERE split = 'test') d CROSS JOIN pri p
+  LEFT JOIN w ON w.line_id = d.line_id
+  LEFT JOIN theta th ON th.category = p.category AND th.bucket = w.bucket
+  GROUP BY d.line_id, p.category, p.log_prior),
+shifted AS (SELECT *, exp(score - max(score) OVER (PARTITION BY line_id)) AS e FROM scores),
+ranked AS (SELECT line_id, category, score,
+                  row_number() OVER (PARTITION BY line_id ORDER BY score DESC, category) AS place,
+                  e / sum(e) OVER (PARTITION BY line_id) AS probability
+           FROM shifted),
+predicted AS (SELECT d.line_id, d.category, r.category AS prediction
+              FROM docs d JOIN ranked r ON r.line_id = d.line_id AND r.place = 1
+              WHERE d.split = 'test')
+"""
+
+HASHING_TF_SQL = f"{NB_CTES_SQL} SELECT line_id, bucket, tf FROM tf"
+
+HASH_BUCKET_COLLISIONS_SQL = f"""{NB_CTES_SQL}
+SELECT bucket, count(*) AS n_tokens, list_sort(list(token)) AS tokens
+FROM buckets GROUP BY bucket HAVING count(*) >= 2
+"""
+
+IDF_FIT_SQL = f"{NB_CTES_SQL} SELECT bucket, df, idf FROM idf"
+
+TFIDF_TRANSFORM_SQL = f"{NB_CTES_SQL} SELECT line_id, bucket, weight FROM w"
+
+LABELED_FEATURES_SQL = f"""{NB_CTES_SQL}
+SELECT d.line_id, d.category, p.label, CAST(count(w.bucket) AS INTEGER) AS n_buckets,
+       coalesce(sum(w.weight), 0) AS weight_sum
+FROM docs d LEFT JOIN w USING (line_id) LEFT JOIN pri p ON p.category = d.category
+GROUP BY d.line_id, d.category, p.label
+"""
+
+NB_CLASS_PRIORS_SQL = f"""{NB_CTES_SQL}
+SELECT category, label, n_lines, tot AS weight_total, log_prior FROM pri
+"""
+
+NB_TRAIN_SQL = f"{NB_CTES_SQL} SELECT category, bucket, log_theta FROM theta"
+
+NB_PREDICT_SCORES_SQL = f"""{NB_CTES_SQL}
+SELECT line_id, category, score, probability, place = 1 AS best FROM ranked
+"""
+
+TRAIN_NEWS_CLASSIFIER_SQL = f"{NB_CTES_SQL} SELECT line_id, category, prediction FROM predicted"
+
+MODEL_SAVE_LOAD_SQL = f"{NB_CTES_SQL} SELECT line_id, prediction FROM predicted"
+
+CLASSIFIER_ACCURACY_SQL = f"""{NB_CTES_SQL}
+SELECT count(*) AS n, count(*) FILTER (WHERE category = prediction) AS correct,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE category = prediction) / count(*) END AS accuracy
+FROM predicted
+"""
+
+CLASSIFIER_CONFUSION_MATRIX_SQL = f"""{NB_CTES_SQL}
+SELECT category, prediction, count(*) AS n FROM predicted GROUP BY ALL
+"""
+
+CLASSIFIER_PER_CLASS_METRICS_SQL = f"""{NB_CTES_SQL},
+labels AS (SELECT category AS c FROM predicted UNION SELECT prediction FROM predicted),
+counts AS (
+  SELECT c AS category,
+         count(*) FILTER (WHERE p.category = c AND p.prediction = c) AS tp,
+         count(*) FILTER (WHERE p.prediction = c AND p.category <> c) AS fp,
+         count(*) FILTER (WHERE p.category = c AND p.prediction <> c) AS fn
+  FROM labels CROSS JOIN predicted p GROUP BY c)
+SELECT category, tp, fp, fn,
+       CASE WHEN tp + fp = 0 THEN NULL ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fp = 0 OR tp + fn = 0 OR tp = 0 THEN NULL
+            ELSE 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn))) END AS f1
+FROM counts
+"""
+
+NB_TOP_TERMS_PER_CLASS_SQL = f"""{NB_CTES_SQL},
+top AS (SELECT category, bucket, log_theta,
+               row_number() OVER (PARTITION BY category ORDER BY log_theta DESC, bucket) AS rank
+        FROM theta),
+train_tokens AS (SELECT DISTINCT o.token, b.bucket FROM occ o JOIN buckets b USING (token)
+                 WHERE o.split = 'train' AND o.token <> '')
+SELECT t.category, CAST(t.rank AS INTEGER) AS rank, t.bucket, t.log_theta,
+       coalesce(list_sort(list(tt.token) FILTER (WHERE tt.token IS NOT NULL)), []) AS tokens
+FROM top t LEFT JOIN train_tokens tt USING (bucket)
+WHERE t.rank <= 20
+GROUP BY t.category, t.rank, t.bucket, t.log_theta
+"""
+
+TFIDF_FEATURES_70_30_SQL = NB_CTES_SQL.replace(
+    SPLIT_TRAIN_TEST_SQL, SPLIT_TRAIN_TEST_SQL.replace(">= 90", ">= 70")
+) + """
+SELECT d.line_id, d.category, CAST(count(tf.bucket) AS INTEGER) AS n_buckets,
+       coalesce(sum(tf.tf * idf.idf), 0) AS weight_sum
+FROM docs d LEFT JOIN tf ON tf.line_id = d.line_id LEFT JOIN idf ON idf.bucket = tf.bucket
+WHERE d.split = 'train'
+GROUP BY d.line_id, d.category
+"""

@@ -285,3 +285,26 @@ banded AS (
 SELECT band, count(DISTINCT user_id) AS n_users, count(*) AS n_ratings, avg(rating) AS mean_rating
 FROM banded GROUP BY band
 """
+
+READ_PROFILES_JSON_SQL = f"""
+SELECT line_id, CAST(user_id_text AS BIGINT) AS user_id, name, age, city, signup,
+       CAST(tags AS VARCHAR[]) AS tags, zip, street
+FROM ({PROFILES_SQL})
+"""
+
+APPROX_ITEM_POPULARITY_TOPK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, item_id) AS INTEGER) AS rank,
+       item_id, count(*) AS approx_count
+FROM ratings GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 100
+"""
+
+APPROX_RATING_MEDIAN_PER_ITEM_SQL = f"""
+SELECT item_id, count(*) AS n_ratings, quantile_disc(rating, 0.5) AS approx_median
+FROM ({LATEST_RATINGS_SQL}) GROUP BY item_id
+"""
+
+ALS_FACTOR_COUNTS_SQL = f"""
+SELECT 'user' AS side, count(DISTINCT user_id) AS n FROM ({LATEST_RATINGS_SQL})
+UNION ALL
+SELECT 'item' AS side, count(DISTINCT item_id) AS n FROM ({LATEST_RATINGS_SQL})
+"""
