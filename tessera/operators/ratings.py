@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
+from tessera.storage import new_dir
 
 VALID_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
 
@@ -212,8 +213,11 @@ def cooccurring_pairs(latest: DataFrame, min_users: int = 20, chunk: int = 256)
         "_chunks", F.ceil(F.col("_d") / chunk).cast("int")
     ).withColumn("_c", F.pmod(F.xxhash64("item_id"), F.col("_chunks")).cast("int"))
     # Both sides of the self-join read this table; writing it once to the
-    # checkpoint folder keeps them from each re-running the deduplication.
-    chunked = chunked.checkpoint()
+    # shared folder keeps them from each re-running the deduplication.
+    spark = latest.sparkSession
+    folder = new_dir(spark, "pair-input")
+    chunked.select("user_id", "item_id", "_chunks", "_c").write.parquet(folder)
+    chunked = spark.read.parquet(folder)
     left = chunked.select(
         "user_id",
         F.col("_c").alias("_i"),

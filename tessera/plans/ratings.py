@@ -117,8 +117,12 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
     clean = events.where(F.col("reason").isNull()).drop("reason").withColumn(
         "rated_day", utc_date("rated_at")
     )
+    # Range-partitioning on the rating time gives each task a contiguous span
+    # of days, so it writes one file into each of a few day folders instead
+    # of one file into every day; a day too large for one task is split.
     (
-        clean.write.mode("overwrite")
+        clean.repartitionByRange("rated_at")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("rated_day")
         .parquet(table_path)
