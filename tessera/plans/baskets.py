@@ -15,7 +15,7 @@ from tessera.storage import new_dir
 MIN_SUPPORT = 0.02
 MIN_CONFIDENCE = 0.15
 
-# Thresholds of the original basket-mining job.
+# Thresholds of the strict mining job: items in at least half of all baskets.
 STRICT_SUPPORT = 0.5
 STRICT_CONFIDENCE = 0.6
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_tags
-from tessera.operators import articles as A
 from tessera.operators import ratings as R
 from tessera.operators.baskets import pairs_in_basket, parse_items
 from tessera.operators.bayes import NaiveBayesText
@@ -146,26 +145,23 @@ def score_articles(
 ) -> DataFrame:
     """Keep one prediction per article, from its latest crawl, as crawls stream in.
 
-    Each micro-batch reduces its rows to the latest crawl per article, drops
-    those not newer than what the table holds, scores the rest and writes
-    them; the table's row with the greatest ``crawled_at`` per article wins.
+    The latest crawl per article (greatest ``crawled_at``) is a streaming
+    ``max`` held in the state store, so a late, older crawl never replaces a
+    newer one.  Each micro-batch scores the articles whose state it touched
+    and writes them; the table's row with the greatest ``crawled_at`` per
+    article is the result.
     """
     segmenter = Segmenter(lexicon)
     table = BatchTable(spark, table_path)
+    latest = stream.groupBy("newsid").agg(F.max(F.struct("crawled_at", "text")).alias("m")).select(
+        "newsid", F.col("m.crawled_at").alias("crawled_at"), F.col("m.text").alias("text")
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = A.latest_crawls(batch, ["newsid", "text", "crawled_at"]).drop("versions")
-        earlier = table.read(before=batch_id)
-        if earlier is not None:
-            known = earlier.groupBy("newsid").agg(F.max("crawled_at").alias("_seen"))
-            latest = latest.join(known, "newsid", "left").where(
-                F.col("_seen").isNull() | (F.col("crawled_at") > F.col("_seen"))
-            ).drop("_seen")
-        docs = segmenter.add_words(latest, "text", "tokens")
-        predicted = model.predict(docs, ["newsid", "crawled_at"])
-        table.write(predicted, batch_id)
+    def score(batch: DataFrame, batch_id: int) -> None:
+        docs = segmenter.add_words(batch, "text", "tokens")
+        table.write(model.predict(docs, ["newsid", "crawled_at"]), batch_id)
 
-    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    _run(latest.writeStream.outputMode("update").foreachBatch(score).option("checkpointLocation", checkpoint))
     rows = table.read()
     best = F.max(F.struct("crawled_at", "prediction")).alias("m")
     return rows.groupBy("newsid").agg(best).select(
