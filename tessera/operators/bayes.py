@@ -229,16 +229,30 @@ def fit(
     tf_rows = term_counts(docs, tokens_col, [*keys, "category"], num_features).where(
         F.col("bucket").isNotNull()
     )
-    # Both fitted tables are small (at most one row per bucket, or per class
-    # and bucket); checkpointing them cuts the lineage back to the corpus so
-    # that saving and scoring do not re-read and re-hash it.
-    idf = fit_idf(tf_rows, n_train).checkpoint()
-    idf_side = F.broadcast(idf.select("bucket", "idf")) if num_features * 24 <= BROADCAST_BYTES else idf.select("bucket", "idf")
-    weighted = tf_rows.join(idf_side, "bucket").withColumn("weight", F.col("tf") * F.col("idf"))
-    names = F.array(*[F.lit(c) for c in categories])
-    per_class = weighted.groupBy("category", "bucket").agg(F.sum("weight").alias("s")).withColumn(
-        "label", (F.array_position(names, F.col("category")) - 1).cast("int")
+    # One pass over the corpus: per class and bucket, the summed counts and
+    # the number of documents using the bucket.  IDF and the class weight
+    # sums follow from this table alone, since S[c, j] = idf[j] * sum of tf.
+    # It is small (at most one row per class and bucket) and is checkpointed
+    # so that later steps never go back to the corpus.
+    per_class_tf = tf_rows.groupBy("category", "bucket").agg(
+        F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("n_docs")
     ).checkpoint()
+    idf = (
+        per_class_tf.groupBy("bucket")
+        .agg(F.sum("n_docs").alias("df"))
+        .withColumn("idf", F.log((F.lit(n_train) + 1.0) / (F.col("df") + 1.0)))
+        .checkpoint()
+    )
+    names = F.array(*[F.lit(c) for c in categories])
+    per_class = (
+        per_class_tf.join(idf.select("bucket", "idf"), "bucket")
+        .select(
+            "category",
+            "bucket",
+            (F.col("tf_sum") * F.col("idf")).alias("s"),
+            (F.array_position(names, F.col("category")) - 1).cast("int").alias("label"),
+        )
+    )
     totals = {r["category"]: float(r["tot"]) for r in per_class.groupBy("category").agg(F.sum("s").alias("tot")).collect()}
 
     lam = float(smoothing)
