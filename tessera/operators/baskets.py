@@ -3,10 +3,12 @@
 Itemsets and rules come from Spark ML's FP-Growth, a distributed parallel
 FP-growth whose conditional trees are built per item group on the
 executors.  Basket completion is done here rather than by the model's own
-``transform``, which broadcasts every rule without bound: while the rule set
-stays under a checked size it is shipped in the plan and each basket is
-completed in place, with no shuffle; beyond that the rules are joined to the
-baskets' items.
+``transform``, which broadcasts every rule without bound.  A handful of rules
+is shipped in the plan and checked per basket in place.  More rules are
+joined to the baskets' items: the baskets are hash-partitioned by id once,
+the rules' antecedent items are broadcast while their count is under a
+checked bound (and shuffle-joined beyond it), and the per-basket counting,
+collecting and joining back all reuse that one partitioning.
 """
 
 from __future__ import annotations
@@ -15,8 +17,11 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rules shipped inside the plan for shuffle-free completion, at most.
-MAX_INLINE_RULES = 20_000
+# Rules checked inline, per basket, at most; each costs a lambda call per basket.
+MAX_INLINE_RULES = 64
+
+# Antecedent items broadcast to every task, at most.
+MAX_BROADCAST_RULE_ITEMS = 2_000_000
 
 
 def parse_items(line: F.Column) -> F.Column:
@@ -95,18 +100,20 @@ def _complete_by_join(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     numbered = rules.withColumn("rule_id", F.monotonically_increasing_id()).withColumn(
         "n_ante", F.size("antecedent")
     ).checkpoint()
-    rule_items = numbered.select("rule_id", "n_ante", F.explode("antecedent").alias("item"))
-    basket_items = parsed.select("basket_id", F.explode("items").alias("item"))
-    matched = (
+    rule_items = numbered.select("rule_id", "n_ante", "consequent", F.explode("antecedent").alias("item"))
+    if rule_items.count() <= MAX_BROADCAST_RULE_ITEMS:
+        rule_items = F.broadcast(rule_items)
+    by_basket = parsed.repartition("basket_id")
+    basket_items = by_basket.select("basket_id", F.explode("items").alias("item"))
+    implied = (
         basket_items.join(rule_items, "item")
-        .groupBy("basket_id", "rule_id", "n_ante")
+        .groupBy("basket_id", "rule_id", "n_ante", "consequent")
         .agg(F.count(F.lit(1)).alias("hits"))
         .where(F.col("hits") == F.col("n_ante"))
-        .join(numbered.select("rule_id", "consequent"), "rule_id")
         .groupBy("basket_id")
         .agg(F.collect_set("consequent").alias("implied"))
     )
-    return parsed.join(matched, "basket_id", "left").select(
+    return by_basket.join(implied, "basket_id", "left").select(
         "basket_id",
         F.array_sort(
             F.array_except(F.coalesce("implied", F.array().cast("array<string>")), F.col("items"))

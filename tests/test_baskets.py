@@ -68,10 +68,13 @@ def test_itemsets_rules_and_completion_match_brute_force(spark, monkeypatch):
         x, y = frozenset(r.antecedent), r.consequent
         assert abs(r.confidence - want[x | {y}] / want[x]) < 1e-12
         assert abs(r.lift - r.confidence / (want[frozenset([y])] / len(sets))) < 1e-9
+    monkeypatch.setattr(B, "MAX_INLINE_RULES", 10**6)
     inline = {r.basket_id: r.prediction for r in B.complete_baskets(baskets, rules).collect()}
     monkeypatch.setattr(B, "MAX_INLINE_RULES", 0)
     joined = {r.basket_id: r.prediction for r in B.complete_baskets(baskets, rules).collect()}
-    assert inline == joined
+    monkeypatch.setattr(B, "MAX_BROADCAST_RULE_ITEMS", 0)
+    shuffled = {r.basket_id: r.prediction for r in B.complete_baskets(baskets, rules).collect()}
+    assert inline == joined == shuffled
     rule_list = [(frozenset(r.antecedent), r.consequent) for r in rules.collect()]
     for b, s in zip(range(len(lines)), sets):
         assert inline[b] == sorted({y for x, y in rule_list if x <= s} - s)
