@@ -253,7 +253,10 @@ def fit(
             (F.array_position(names, F.col("category")) - 1).cast("int").alias("label"),
         )
     )
-    totals = {r["category"]: float(r["tot"]) for r in per_class.groupBy("category").agg(F.sum("s").alias("tot")).collect()}
+    # Summed as decimals, exactly, so the totals (and every score that uses
+    # them) do not depend on the order in which partitions are merged.
+    exact = F.sum(F.col("s").cast("decimal(38,18)")).alias("tot")
+    totals = {r["category"]: float(r["tot"]) for r in per_class.groupBy("category").agg(exact).collect()}
 
     lam = float(smoothing)
     log_priors = [math.log((counts[c] + lam) / (n_train + k_classes * lam)) for c in categories]

@@ -94,3 +94,17 @@ def test_scoring_plan_has_no_python(spark):
     model = bayes.fit(docs(spark, GOLDEN), ["doc"])
     plan = model.predict(docs(spark, [(7, "0", "a")]), ["doc"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_fit_does_not_depend_on_partitioning(spark, small_dir):
+    from tessera.plans.classifier import prepared_corpus
+
+    docs = prepared_corpus(spark, small_dir)
+    train = docs.where("split = 'train'")
+    test = docs.where("split = 'test'")
+    a = bayes.fit(train.repartition(3), ["line_id"])
+    b = bayes.fit(train.repartition(11, "category"), ["line_id"])
+    assert a.log_defaults == b.log_defaults and a.log_priors == b.log_priors
+    rows_a = sorted(tuple(r) for r in a.score_rows(test, ["line_id"]).collect())
+    rows_b = sorted(tuple(r) for r in b.score_rows(test.repartition(5), ["line_id"]).collect())
+    assert rows_a == rows_b
