@@ -44,6 +44,7 @@ class ClassifierRun:
 
     model_path: str
     quarantine_path: str
+    accuracy_path: str
     predictions: DataFrame
 
 
@@ -59,8 +60,8 @@ def run_training(
     """Train on the 90% split, save the model folder, predict the held-out lines.
 
     Malformed corpus lines are written to a quarantine folder beside the model
-    and take no part.  An existing model folder is refused unless
-    ``overwrite`` is set.
+    and take no part; the held-out accuracy is written there too.  An
+    existing model folder is refused unless ``overwrite`` is set.
     """
     base = new_dir(spark, "news-classifier")
     folder = model_path or f"{base}/model"
@@ -73,7 +74,11 @@ def run_training(
     corpus.malformed_lines(lines).write.parquet(quarantine)
     held_out = docs.where(F.col("split") == "test")
     predictions = saved.predict(held_out, ["line_id", "category"])
-    return ClassifierRun(model_path=folder, quarantine_path=quarantine, predictions=predictions)
+    accuracy_path = f"{base}/accuracy"
+    evaluation.accuracy(predictions).write.json(accuracy_path)
+    return ClassifierRun(
+        model_path=folder, quarantine_path=quarantine, accuracy_path=accuracy_path, predictions=predictions
+    )
 
 
 def trained(spark: SparkSession, data_dir: str) -> ClassifierRun:
@@ -90,9 +95,15 @@ def trained_model(spark: SparkSession, data_dir: str) -> bayes.NaiveBayesText:
 
 # -- corpus parsing and statistics ------------------------------------------
 
-def scan_labeled_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every corpus line as ``line_id, valid, category, text``."""
-    return corpus.parse_labeled_lines(corpus_lines(spark, data_dir))
+def scan_labeled_text(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every corpus line as ``line_id, valid, category, text``.
+
+    Malformed lines are also written, with their raw text and the reason, to
+    a quarantine folder.
+    """
+    lines = corpus_lines(spark, data_dir)
+    corpus.malformed_lines(lines).write.parquet(quarantine_path or new_dir(spark, "corpus-quarantine"))
+    return corpus.parse_labeled_lines(lines)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

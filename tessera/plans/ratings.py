@@ -162,26 +162,28 @@ def parsed_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return flat, corrupt
 
 
-def read_profiles_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every parsed profile line; corrupt lines are kept apart."""
-    return parsed_profiles(spark, data_dir)[0]
+def read_profiles_json(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every parsed profile line; corrupt lines go to a quarantine folder with their text."""
+    parsed, corrupt = parsed_profiles(spark, data_dir)
+    corrupt.write.parquet(quarantine_path or new_dir(spark, "profiles-quarantine"))
+    return parsed
 
 
 def profile_age_plus_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed profile's age plus ten (null stays null)."""
-    profiles = read_profiles_json(spark, data_dir)
+    profiles = parsed_profiles(spark, data_dir)[0]
     return profiles.select("line_id", "name", (F.col("age") + 10).alias("age_plus_10"))
 
 
 def profiles_older_than_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed profiles whose age is greater than ten."""
-    profiles = read_profiles_json(spark, data_dir)
+    profiles = parsed_profiles(spark, data_dir)[0]
     return profiles.where(F.col("age") > 10).select("line_id", "name", "age")
 
 
 def rating_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean latest rating per age band of the rater."""
-    return R.rating_by_age_band(latest(spark, data_dir), read_profiles_json(spark, data_dir))
+    return R.rating_by_age_band(latest(spark, data_dir), parsed_profiles(spark, data_dir)[0])
 
 
 # -- reference SQL (DuckDB, tables registered as views by name) -------------

@@ -51,3 +51,29 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,7)]" in plan
     projected = articles.project_article_fields(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<newsid:string,site:string,title:string,crawled_at:timestamp>" in projected
+
+
+def test_training_writes_quarantine_and_accuracy(spark, small_dir):
+    run = classifier.trained(spark, small_dir)
+    accuracy = spark.read.json(run.accuracy_path).first()
+    predictions = run.predictions.collect()
+    assert accuracy.n == len(predictions)
+    assert accuracy.correct == sum(1 for r in predictions if r.category == r.prediction)
+    quarantined = spark.read.parquet(run.quarantine_path)
+    parsed = classifier.scan_labeled_text(spark, small_dir)
+    assert quarantined.count() == parsed.where("NOT valid").count()
+
+
+def test_ingest_and_upsert_are_idempotent(spark, small_dir, scratch):
+    raw = ratings.raw_ratings(spark, small_dir)
+    first = sorted(tuple(r) for r in ratings.ingest(spark, raw, f"{scratch}/t", f"{scratch}/q").collect())
+    again = sorted(tuple(r) for r in ratings.ingest(spark, raw, f"{scratch}/t", f"{scratch}/q").collect())
+    assert first == again and first
+
+    from tessera.operators.articles import merge_latest
+
+    rows = articles.news_articles(spark, small_dir)
+    once = merge_latest(None, rows)
+    twice = merge_latest(once, rows)
+    key = lambda r: r.newsid
+    assert sorted(once.collect(), key=key) == sorted(twice.collect(), key=key)
