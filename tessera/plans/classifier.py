@@ -271,6 +271,26 @@ def nb_top_terms_per_class(spark: SparkSession, data_dir: str, k: int = TOP_K) -
 
 # -- the classifier job and its evaluation -----------------------------------
 
+def classifier_confidence_by_class(spark: SparkSession, data_dir: str, low: float = 0.9) -> DataFrame:
+    """Per true category of the held-out lines: how sure and how right the classifier is.
+
+    ``n_lines``; ``n_correct``; ``mean_confidence``, the mean probability of
+    the predicted class; ``n_unsure``, lines whose predicted class has a
+    probability below ``low``.
+    """
+    model = trained_model(spark, data_dir)
+    held_out = prepared_corpus(spark, data_dir).where(F.col("split") == "test").withColumnRenamed(
+        "category", "truth"
+    )
+    best = model.score_rows(held_out, ["line_id", "truth"]).where("best")
+    return best.groupBy(F.col("truth").alias("category")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("truth") == F.col("category")).alias("n_correct"),
+        F.avg("probability").alias("mean_confidence"),
+        F.count_if(F.col("probability") < low).alias("n_unsure"),
+    )
+
+
 def train_news_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, category, prediction`` for every held-out line."""
     return trained(spark, data_dir).predictions
@@ -538,3 +558,11 @@ FROM docs d LEFT JOIN tf ON tf.line_id = d.line_id LEFT JOIN idf ON idf.bucket =
 WHERE d.split = 'train'
 GROUP BY d.line_id, d.category
 """
+
+CLASSIFIER_CONFIDENCE_BY_CLASS_SQL = f"""{NB_CTES_SQL}
+SELECT d.category, count(*) AS n_lines, count(*) FILTER (WHERE d.category = r.category) AS n_correct,
+       avg(r.probability) AS mean_confidence, count(*) FILTER (WHERE r.probability < 0.9) AS n_unsure
+FROM docs d JOIN ranked r ON r.line_id = d.line_id AND r.place = 1
+WHERE d.split = 'test'
+GROUP BY d.category
+"""

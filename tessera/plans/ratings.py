@@ -79,6 +79,14 @@ def top_rated_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return R.top_rated(latest(spark, data_dir), k)
 
 
+def monthly_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and UTC month of rating: count and mean of its latest ratings."""
+    rows = latest(spark, data_dir).withColumn("month", F.trunc(utc_date("rated_at"), "month"))
+    return rows.groupBy("item_id", "month").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    )
+
+
 def ratings_for_user(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
     """Every stored rating row of one user; the filter reaches the Parquet scan."""
     return raw_ratings(spark, data_dir).where(F.col("user_id") == F.lit(user_id))
@@ -314,3 +322,9 @@ SELECT 'user' AS side, count(DISTINCT user_id) AS n FROM ({LATEST_RATINGS_SQL})
 UNION ALL
 SELECT 'item' AS side, count(DISTINCT item_id) AS n FROM ({LATEST_RATINGS_SQL})
 """
+
+MONTHLY_FILM_RATINGS_SQL = f"""
+SELECT item_id, CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month,
+       count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM ({LATEST_RATINGS_SQL}) GROUP BY 1, 2
+"""
