@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
+from tessera.storage import new_dir, path_exists
 
 ARTICLE_COLUMNS = ["newsid", "site", "url", "title", "text", "category", "crawled_at", "ingested_at"]
 
@@ -57,3 +58,31 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.max(F.struct("crawled_at", *[c for c in ARTICLE_COLUMNS if c not in ("newsid", "crawled_at")])).alias("_m"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("crawls")))).alias("crawls"),
     ).select("newsid", *[F.col(f"_m.{c}").alias(c) for c in ARTICLE_COLUMNS if c != "newsid"], "crawls")
+
+
+def merge_into_table(spark, target_path: str, batch: DataFrame, buckets: int = 64) -> None:
+    """Merge a batch of crawl rows into the keyed table at ``target_path``.
+
+    The table is partitioned by ``bucket``, a hash of ``newsid``.  A merge reads
+    only the buckets the batch touches, merges them with the batch, stages the
+    result in the shared folder and overwrites just those bucket partitions;
+    the rest of the table is not rewritten.  Replaying a batch leaves the table
+    as it was.
+    """
+    bucket = F.pmod(F.xxhash64("newsid"), F.lit(buckets)).cast("int")
+    incoming = merge_latest(None, batch).withColumn("bucket", bucket)
+    staged_path = new_dir(spark, "article-merge")
+    if path_exists(spark, target_path):
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        current = spark.read.parquet(target_path).where(F.col("bucket").isin(touched)).drop("bucket")
+        merged = merge_latest(current, batch).withColumn("bucket", bucket)
+    else:
+        merged = incoming
+    merged.write.partitionBy("bucket").parquet(staged_path)
+    (
+        spark.read.parquet(staged_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(target_path)
+    )

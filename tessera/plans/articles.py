@@ -152,25 +152,21 @@ def articles_per_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_in_batches(spark: SparkSession, articles: DataFrame, target_path: str, n_batches: int = 4) -> DataFrame:
     """Merge ``articles`` into the keyed table at ``target_path`` batch by batch.
 
-    Batches are cut in ``ingested_at`` order at approximate quantiles.  Each
-    merge writes a new version folder; the table is the newest version.
+    Batches are cut in ``ingested_at`` order at approximate quantiles; each is
+    merged with :func:`tessera.operators.articles.merge_into_table`.
     """
-    seconds = articles.withColumn("_t", F.unix_micros("ingested_at"))
-    bounds = seconds.approxQuantile("_t", [i / n_batches for i in range(1, n_batches)], 0.001)
+    timed = articles.withColumn("_t", F.unix_micros("ingested_at"))
+    bounds = timed.approxQuantile("_t", [i / n_batches for i in range(1, n_batches)], 0.001)
     edges = [None, *bounds, None]
-    current = None
-    for version in range(n_batches):
-        low, high = edges[version], edges[version + 1]
-        batch = seconds
+    for i in range(n_batches):
+        low, high = edges[i], edges[i + 1]
+        batch = timed
         if low is not None:
             batch = batch.where(F.col("_t") > F.lit(int(low)))
         if high is not None:
             batch = batch.where(F.col("_t") <= F.lit(int(high)))
-        merged = A.merge_latest(current, batch.drop("_t"))
-        path = f"{target_path}/version={version:06d}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path)
-    return current
+        A.merge_into_table(spark, target_path, batch.drop("_t"))
+    return spark.read.parquet(target_path).drop("bucket")
 
 
 def upsert_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,17 @@ def test_ingest_and_upsert_are_idempotent(spark, small_dir, scratch):
     twice = merge_latest(once, rows)
     key = lambda r: r.newsid
     assert sorted(once.collect(), key=key) == sorted(twice.collect(), key=key)
+
+
+def test_bucketed_merge_matches_latest_crawls(spark, small_dir, scratch):
+    from tessera.operators import articles as A
+
+    rows = articles.news_articles(spark, small_dir)
+    target = f"{scratch}/articles"
+    table = articles.upsert_in_batches(spark, rows, target, n_batches=3)
+    want = {r.newsid: (r.crawled_at, r.versions) for r in A.latest_crawls(rows).collect()}
+    got = {r.newsid: (r.crawled_at, len(r.crawls)) for r in table.collect()}
+    assert got == want
+    A.merge_into_table(spark, target, rows)
+    again = {r.newsid: (r.crawled_at, len(r.crawls)) for r in spark.read.parquet(target).collect()}
+    assert again == want
