@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import NUM_FEATURES, term_counts
-from tessera.storage import path_exists
+from tessera.storage import new_dir, path_exists
 
 SMOOTHING = 1.0
 
@@ -232,17 +232,18 @@ def fit(
     # One pass over the corpus: per class and bucket, the summed counts and
     # the number of documents using the bucket.  IDF and the class weight
     # sums follow from this table alone, since S[c, j] = idf[j] * sum of tf.
-    # It is small (at most one row per class and bucket) and is checkpointed
-    # so that later steps never go back to the corpus.
-    per_class_tf = tf_rows.groupBy("category", "bucket").agg(
+    # It is small (at most one row per class and bucket) and is written to
+    # the shared folder so that later steps never go back to the corpus.
+    spark = train_docs.sparkSession
+    staging = new_dir(spark, "naive-bayes-fit")
+    tf_rows.groupBy("category", "bucket").agg(
         F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("n_docs")
-    ).checkpoint()
-    idf = (
-        per_class_tf.groupBy("bucket")
-        .agg(F.sum("n_docs").alias("df"))
-        .withColumn("idf", F.log((F.lit(n_train) + 1.0) / (F.col("df") + 1.0)))
-        .checkpoint()
-    )
+    ).write.parquet(f"{staging}/class_buckets")
+    per_class_tf = spark.read.parquet(f"{staging}/class_buckets")
+    per_class_tf.groupBy("bucket").agg(F.sum("n_docs").alias("df")).withColumn(
+        "idf", F.log((F.lit(n_train) + 1.0) / (F.col("df") + 1.0))
+    ).write.parquet(f"{staging}/idf")
+    idf = spark.read.parquet(f"{staging}/idf")
     names = F.array(*[F.lit(c) for c in categories])
     per_class = (
         per_class_tf.join(idf.select("bucket", "idf"), "bucket")
@@ -270,7 +271,6 @@ def fit(
             ]
         ).alias("deltas")
     )
-    spark = train_docs.sparkSession
     classes = spark.createDataFrame(
         [
             (c, float(k), counts[c], totals.get(c, 0.0), log_priors[k], log_defaults[k])

@@ -73,7 +73,8 @@ def run_training(
     saved = bayes.NaiveBayesText.load(spark, folder)
     corpus.malformed_lines(lines).write.parquet(quarantine)
     held_out = docs.where(F.col("split") == "test")
-    predictions = saved.predict(held_out, ["line_id", "category"])
+    saved.predict(held_out, ["line_id", "category"]).write.parquet(f"{base}/predictions")
+    predictions = spark.read.parquet(f"{base}/predictions")
     accuracy_path = f"{base}/accuracy"
     evaluation.accuracy(predictions).write.json(accuracy_path)
     return ClassifierRun(
