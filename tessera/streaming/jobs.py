@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import utc_date
 from tessera.functions.text import strip_tags
 from tessera.operators import ratings as R
 from tessera.operators.baskets import pairs_in_basket, parse_items
@@ -32,22 +33,32 @@ def _run(stream_writer, available_now: bool = True, timeout_s: float | None = No
 
 
 def _first_arrivals(
-    spark: SparkSession, stream: DataFrame, keys: list[str], shape, table_path: str, checkpoint: str
+    spark: SparkSession,
+    stream: DataFrame,
+    keys: list[str],
+    shape,
+    table_path: str,
+    checkpoint: str,
+    day_of: str,
 ) -> None:
     """Append, once per key, the earliest-ingested row of each key ever seen.
 
     Within a micro-batch the copies of a key collapse to the smallest
     ``ingested_at``; keys already in the table (from earlier batches) are
     dropped by an anti-join, so copies arriving days apart are all caught.
+    The table is partitioned by the UTC day of the ``day_of`` key column, and
+    each batch reads back only the days its own keys fall in.
     """
     table = BatchTable(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = shape(batch)
+        firsts = shape(batch).withColumn("_day", utc_date(day_of))
         earlier = table.read(before=batch_id)
         if earlier is not None:
-            firsts = firsts.join(earlier.select(*keys), keys, "left_anti")
-        table.write(firsts, batch_id)
+            days = [r["_day"] for r in firsts.select("_day").distinct().collect()]
+            seen = earlier.where(F.col("_day").isin(days)).select(*keys)
+            firsts = firsts.join(seen, keys, "left_anti")
+        table.write(firsts, batch_id, partition_by="_day")
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
@@ -86,8 +97,8 @@ def clean_articles(spark: SparkSession, stream: DataFrame, table_path: str, chec
             strip_tags(F.col("m.text")).alias("clean_text"),
         )
 
-    _first_arrivals(spark, stream, CRAWL_KEY, shape, table_path, checkpoint)
-    return BatchTable(spark, table_path).read().drop("batch")
+    _first_arrivals(spark, stream, CRAWL_KEY, shape, table_path, checkpoint, "crawled_at")
+    return BatchTable(spark, table_path).read().drop("batch", "_day")
 
 
 def rating_window_counts(

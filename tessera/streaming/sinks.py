@@ -21,8 +21,11 @@ class BatchTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+    def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path}/batch={batch_id:012d}")
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)

@@ -59,3 +59,28 @@ def test_frequent_pairs_count_across_batches(spark, scratch):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/chunk*")
     result = jobs.frequent_pairs(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "c"), min_count=2)
     assert sorted((r.item_a, r.item_b, r.n_baskets) for r in result.collect()) == [("a", "b", 3), ("a", "c", 2)]
+
+
+def test_clean_articles_once_per_crawl_across_restarts(spark, scratch):
+    h = dt.timedelta(hours=1)
+    schema = "newsid string, site string, url string, title string, text string, category string, crawled_at timestamp, ingested_at timestamp"
+    source = os.path.join(scratch, "src")
+    # Made-up crawl rows: crawl a1 arrives twice in one chunk and once more
+    # two days later after a restart.
+    first = [
+        ("a", "s", "u", "t", "<p>x</p>", None, T0, T0 + 2 * h),
+        ("a", "s", "u", "t", "<p>x</p>", None, T0, T0 + h),
+        ("b", "s", "u", "t", None, "1", T0, T0 + h),
+    ]
+    second = [("a", "s", "u", "t", "<p>x</p>", None, T0, T0 + 48 * h), ("a", "s", "u", "t2", "<b>y", None, T0 + h, T0 + 49 * h)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{source}/chunk0000")
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/chunk*")
+
+    table, checkpoint = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    jobs.clean_articles(spark, stream(), table, checkpoint)
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{source}/chunk0001")
+    result = jobs.clean_articles(spark, stream(), table, checkpoint)
+    got = sorted((r.newsid, r.crawled_at, r.ingested_at, r.clean_text) for r in result.collect())
+    assert got == [("a", T0, T0 + h, "x"), ("a", T0 + h, T0 + 49 * h, "y"), ("b", T0, T0 + h, None)]
