@@ -116,13 +116,26 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
     """Validate and deduplicate raw ratings into a table partitioned by rating day.
 
     Copies of one event (same user, film and ``rated_at``) collapse to the
-    earliest-ingested copy; an event whose counting copy is not a whole star
-    from 1 to 5 goes to the quarantine with its reason, as do the later
-    copies.  Partitions are overwritten dynamically, so rerunning on the same
-    input leaves the table unchanged.
+    earliest-ingested copy, in one partially aggregated pass; later copies are
+    dropped.  An event whose counting copy is not a whole star from 1 to 5 goes
+    to the quarantine with its reason and the number of copies seen.
+    Partitions are overwritten dynamically, so rerunning on the same input
+    leaves the table unchanged.
     """
-    events = R.first_deliveries(ratings).withColumn("reason", R.rating_problem())
-    clean = events.where(F.col("reason").isNull()).drop("reason").withColumn(
+    first = F.min(F.struct("ingested_at", "rating")).alias("m")
+    events = (
+        ratings.groupBy("user_id", "item_id", "rated_at")
+        .agg(first, F.count(F.lit(1)).alias("copies"))
+        .select(
+            "user_id", "item_id", F.col("m.rating").alias("rating"), "rated_at",
+            F.col("m.ingested_at").alias("ingested_at"), "copies",
+        )
+        .withColumn("reason", R.rating_problem())
+    )
+    staged = new_dir(spark, "ratings-events")
+    events.write.parquet(staged)
+    events = spark.read.parquet(staged)
+    clean = events.where(F.col("reason").isNull()).drop("reason", "copies").withColumn(
         "rated_day", utc_date("rated_at")
     )
     # Range-partitioning on the rating time gives each task a contiguous span
@@ -135,17 +148,7 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
         .partitionBy("rated_day")
         .parquet(table_path)
     )
-    invalid = events.where(F.col("reason").isNotNull())
-    repeats = (
-        ratings.join(
-            R.first_deliveries(ratings).select("user_id", "item_id", "rated_at", F.col("ingested_at").alias("_first")),
-            ["user_id", "item_id", "rated_at"],
-        )
-        .where(F.col("ingested_at") > F.col("_first"))
-        .drop("_first")
-        .withColumn("reason", F.lit("repeated delivery"))
-    )
-    invalid.unionByName(repeats).write.mode("overwrite").parquet(quarantine_path)
+    events.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(table_path).select(
         "user_id", "item_id", "rating", "rated_at", "ingested_at", F.col("rated_day").cast("date")
     )
