@@ -3,9 +3,10 @@
 Cleaning (tag stripping, first-match extraction), segmentation, per-site
 counts, merging crawls into a keyed table, building corpus lines from
 labeled articles and scoring articles with the saved news classifier.
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame;
-the ``*_rows`` / ``score_articles`` helpers take DataFrames so that other
-sources (a database, a stream) can feed them.
+Functions named after a job take ``(spark, data_dir)`` and return a
+DataFrame; ``score_articles``, ``select_site_sql``, ``clean_text_sql`` and
+``upsert_in_batches`` take DataFrames so that other sources (a database, a
+stream) can feed them.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """Streaming jobs over rating, article and basket streams.
 
 Each job takes a streaming DataFrame (any source: files, Kafka, …), a table
-path and a checkpoint path, runs the query with the given trigger and returns
-the final table as a batch DataFrame.  Stream progress and operator state live
+path and a checkpoint path, runs the query until the input available at start
+is processed (an ``availableNow`` trigger, so scheduled reruns pick up where
+the last one stopped) and returns the table as a batch DataFrame.  Stream progress and operator state live
 in the checkpoint, so a stopped job resumes where it stopped; sinks are
 :class:`BatchTable` folders, so a replayed micro-batch has no extra effect.
 """
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
 from tessera.functions.text import strip_tags
-from tessera.operators import ratings as R
 from tessera.operators.baskets import pairs_in_basket, parse_items
 from tessera.operators.bayes import NaiveBayesText
 from tessera.operators.segment import Segmenter

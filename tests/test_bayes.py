@@ -3,7 +3,6 @@ import math
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, StringIndexer
-from pyspark.sql import functions as F
 
 from tessera.operators import bayes
 from tessera.operators.corpus import with_tokens
