@@ -451,7 +451,8 @@ w AS (SELECT tf.line_id, tf.category, tf.split, tf.bucket,
              tf.tf * coalesce(idf.idf, ln(ntrain.n + 1.0)) AS weight
       FROM tf LEFT JOIN idf USING (bucket), ntrain),
 cls AS (SELECT category, count(*) AS n_lines FROM docs WHERE split = 'train' GROUP BY category),
-s AS (SELECT category, bucket, sum(weight) AS s FROM w WHERE split = 'train' GROUP BY ALL),
+s AS (SELECT tf.category, tf.bucket, sum(tf.tf) * max(idf.idf) AS s
+      FROM tf JOIN idf USING (bucket) WHERE tf.split = 'train' GROUP BY tf.category, tf.bucket),
 tot AS (SELECT c.category, c.n_lines, coalesce(sum(s.s), 0) AS tot
         FROM cls c LEFT JOIN s USING (category) GROUP BY ALL),
 pri AS (SELECT category, n_lines, tot,
