@@ -157,18 +157,10 @@ class NaiveBayesText:
         if path_exists(spark, path) and not overwrite:
             raise FileExistsError(f"model folder already exists: {path}")
         mode = "overwrite" if overwrite else "errorifexists"
-        meta = {
-            "format": "tessera-naive-bayes-text/1",
-            "num_features": self.num_features,
-            "smoothing": self.smoothing,
-            "n_train": self.n_train,
-            "categories": self.categories,
-            "log_priors": self.log_priors,
-            "log_defaults": self.log_defaults,
-        }
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
-            mode
-        ).text(f"{path}/meta")
+        _write_meta(
+            spark, f"{path}/meta", mode, self.num_features, self.smoothing, self.n_train,
+            self.categories, self.log_priors, self.log_defaults,
+        )
         self.idf.write.mode(mode).parquet(f"{path}/idf")
         self.classes.write.mode(mode).parquet(f"{path}/classes")
         self.weights.write.mode(mode).parquet(f"{path}/weights")
@@ -209,12 +201,23 @@ def fit(
     category_col: str = "category",
     num_features: int = NUM_FEATURES,
     smoothing: float = SMOOTHING,
+    path: str | None = None,
+    overwrite: bool = False,
 ) -> NaiveBayesText:
     """Fit IDF and Naive Bayes on documents with ``keys…, category, tokens``.
 
     Each input row is one training document; repeated content counts again.
-    Only per-class totals (one row per class) reach the Spark driver.
+    The model's tables are written straight into the model folder ``path``
+    (refused if it exists, unless ``overwrite``), or into a fresh folder below
+    the shared folder, and the model is returned as loaded from there.  Only
+    per-class totals (one row per class) reach the Spark driver.
     """
+    spark = train_docs.sparkSession
+    if path is not None and path_exists(spark, path) and not overwrite:
+        raise FileExistsError(f"model folder already exists: {path}")
+    folder = path or new_dir(spark, "naive-bayes")
+    mode = "overwrite" if overwrite else "errorifexists"
+
     docs = train_docs.select(*keys, F.col(category_col).alias("category"), tokens_col)
     class_rows = docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_lines")).collect()
     if not class_rows:
@@ -231,28 +234,24 @@ def fit(
     )
     # One pass over the corpus: per class and bucket, the summed counts and
     # the number of documents using the bucket.  IDF and the class weight
-    # sums follow from this table alone, since S[c, j] = idf[j] * sum of tf.
-    # It is small (at most one row per class and bucket) and is written to
-    # the shared folder so that later steps never go back to the corpus.
-    spark = train_docs.sparkSession
-    staging = new_dir(spark, "naive-bayes-fit")
+    # sums follow from this table alone, since S[c, j] = idf[j] * sum of tf,
+    # and the sums of whole counts are exact in any order.  It is small (at
+    # most one row per class and bucket) and is written to the model folder,
+    # so later steps never go back to the corpus.
     tf_rows.groupBy("category", "bucket").agg(
         F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("n_docs")
-    ).write.parquet(f"{staging}/class_buckets")
-    per_class_tf = spark.read.parquet(f"{staging}/class_buckets")
+    ).write.mode(mode).parquet(f"{folder}/class_buckets")
+    per_class_tf = spark.read.parquet(f"{folder}/class_buckets")
     per_class_tf.groupBy("bucket").agg(F.sum("n_docs").alias("df")).withColumn(
         "idf", F.log((F.lit(n_train) + 1.0) / (F.col("df") + 1.0))
-    ).write.parquet(f"{staging}/idf")
-    idf = spark.read.parquet(f"{staging}/idf")
+    ).write.mode(mode).parquet(f"{folder}/idf")
+    idf = spark.read.parquet(f"{folder}/idf")
     names = F.array(*[F.lit(c) for c in categories])
-    per_class = (
-        per_class_tf.join(idf.select("bucket", "idf"), "bucket")
-        .select(
-            "category",
-            "bucket",
-            (F.col("tf_sum") * F.col("idf")).alias("s"),
-            (F.array_position(names, F.col("category")) - 1).cast("int").alias("label"),
-        )
+    per_class = per_class_tf.join(idf.select("bucket", "idf"), "bucket").select(
+        "category",
+        "bucket",
+        (F.col("tf_sum") * F.col("idf")).alias("s"),
+        (F.array_position(names, F.col("category")) - 1).cast("int").alias("label"),
     )
     # Summed as decimals, exactly, so the totals (and every score that uses
     # them) do not depend on the order in which partitions are merged.
@@ -263,30 +262,34 @@ def fit(
     log_priors = [math.log((counts[c] + lam) / (n_train + k_classes * lam)) for c in categories]
     log_defaults = [math.log(lam / (totals.get(c, 0.0) + num_features * lam)) for c in categories]
 
-    weights = per_class.groupBy("bucket").agg(
+    per_class.groupBy("bucket").agg(
         F.array(
             *[
                 F.coalesce(F.max(F.when(F.col("label") == k, F.log1p(F.col("s") / lam))), F.lit(0.0))
                 for k in range(k_classes)
             ]
         ).alias("deltas")
-    )
-    classes = spark.createDataFrame(
+    ).write.mode(mode).parquet(f"{folder}/weights")
+    spark.createDataFrame(
         [
             (c, float(k), counts[c], totals.get(c, 0.0), log_priors[k], log_defaults[k])
             for k, c in enumerate(categories)
         ],
         "category string, label double, n_lines bigint, weight_total double, "
         "log_prior double, log_default double",
-    )
-    return NaiveBayesText(
-        num_features=num_features,
-        smoothing=lam,
-        n_train=n_train,
-        categories=categories,
-        log_priors=log_priors,
-        log_defaults=log_defaults,
-        idf=idf,
-        classes=classes,
-        weights=weights,
-    )
+    ).write.mode(mode).parquet(f"{folder}/classes")
+    _write_meta(spark, f"{folder}/meta", mode, num_features, lam, n_train, categories, log_priors, log_defaults)
+    return NaiveBayesText.load(spark, folder)
+
+
+def _write_meta(spark, path, mode, num_features, smoothing, n_train, categories, log_priors, log_defaults) -> None:
+    meta = {
+        "format": "tessera-naive-bayes-text/1",
+        "num_features": num_features,
+        "smoothing": smoothing,
+        "n_train": n_train,
+        "categories": categories,
+        "log_priors": log_priors,
+        "log_defaults": log_defaults,
+    }
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(mode).text(path)

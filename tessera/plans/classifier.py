@@ -68,9 +68,7 @@ def run_training(
     quarantine = f"{base}/quarantine"
     lines = corpus_lines(spark, data_dir)
     docs = prepared_corpus(spark, data_dir)
-    model = bayes.fit(docs.where(F.col("split") == "train"), ["line_id"])
-    model.save(spark, folder, overwrite=overwrite)
-    saved = bayes.NaiveBayesText.load(spark, folder)
+    saved = bayes.fit(docs.where(F.col("split") == "train"), ["line_id"], path=folder, overwrite=overwrite)
     corpus.malformed_lines(lines).write.parquet(quarantine)
     held_out = docs.where(F.col("split") == "test")
     saved.predict(held_out, ["line_id", "category"]).write.parquet(f"{base}/predictions")
