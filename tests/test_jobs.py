@@ -91,3 +91,33 @@ def test_bucketed_merge_matches_latest_crawls(spark, small_dir, scratch):
     A.merge_into_table(spark, target, rows)
     again = {r.newsid: (r.crawled_at, len(r.crawls)) for r in spark.read.parquet(target).collect()}
     assert again == want
+
+
+def test_sketches_meet_their_error_bounds(spark, data_root):
+    import math
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tessera.operators import corpus
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    approx = {r.item_id: r.approx_users for r in ratings.approx_distinct_raters_per_item(spark, data_dir).collect()}
+    exact = {
+        r.item_id: r.n
+        for r in ratings.raw_ratings(spark, data_dir).groupBy("item_id").agg(F.count_distinct("user_id").alias("n")).collect()
+    }
+    errors = [abs(approx[i] - exact[i]) / exact[i] for i in exact]
+    assert sum(e <= 0.10 for e in errors) >= 0.99 * len(errors) and max(errors) <= 0.25
+    terms = {r.category: r.approx_terms for r in classifier.approx_distinct_terms_per_class(spark, data_dir).collect()}
+    docs = classifier.prepared_corpus(spark, data_dir)
+    exact_terms = corpus.category_token_rows(docs).groupBy("category").agg(F.count_distinct("token").alias("n"))
+    for r in exact_terms.collect():
+        assert abs(terms[r.category] - r.n) <= 0.10 * r.n
+    medians = {r.item_id: r for r in ratings.approx_rating_median_per_item(spark, data_dir).collect()}
+    grouped = ratings.latest(spark, data_dir).groupBy("item_id").agg(F.array_sort(F.collect_list("rating")).alias("v"))
+    for r in grouped.collect():
+        n, m = len(r.v), medians[r.item_id]
+        assert m.n_ratings == n
+        ranks = [i + 1 for i, x in enumerate(r.v) if x == m.approx_median]
+        assert any(abs(rank - math.ceil(n / 2)) <= 0.01 * n for rank in ranks) or r.v[math.ceil(n / 2) - 1] == m.approx_median
