@@ -79,3 +79,57 @@ WITH s AS (
   FROM baskets)
 SELECT basket_id, list_filter(l, lambda x, i: list_position(l, x) = i) AS items FROM s
 """
+
+
+def _itemsets_sql(support: float) -> str:
+    """Itemsets of at least ``ceil(support * N)`` baskets, by enumerating each
+    basket's subsets of frequent items (fine for small reference data)."""
+    threshold = f"(SELECT ceil(CAST({support} AS DOUBLE) * n) FROM n)"
+    return f"""
+WITH RECURSIVE
+b AS ({PARSE_BASKETS_SQL}),
+n AS (SELECT count(*) AS n FROM baskets),
+bi AS (SELECT basket_id, unnest(items) AS item FROM b),
+f1 AS (SELECT item FROM bi GROUP BY item HAVING count(*) >= {threshold}),
+fb AS (SELECT bi.basket_id, bi.item FROM bi JOIN f1 USING (item)),
+sets(basket_id, items, last) AS (
+  SELECT basket_id, [item], item FROM fb
+  UNION ALL
+  SELECT s.basket_id, list_append(s.items, f.item), f.item
+  FROM sets s JOIN fb f ON f.basket_id = s.basket_id AND f.item > s.last),
+itemsets AS (SELECT items, count(*) AS freq FROM sets GROUP BY items HAVING count(*) >= {threshold})
+"""
+
+
+def _rules_sql(support: float, confidence: float) -> str:
+    return _itemsets_sql(support) + f""",
+rules AS (
+  SELECT list_sort(list_filter(z.items, lambda x: x <> y.item)) AS antecedent, y.item AS consequent,
+         z.freq / x.freq AS confidence,
+         (z.freq / x.freq) / (s.freq / (SELECT n FROM n)) AS lift,
+         z.freq / (SELECT n FROM n) AS support
+  FROM itemsets z
+  CROSS JOIN LATERAL (SELECT unnest(z.items) AS item) y
+  JOIN itemsets x ON x.items = list_sort(list_filter(z.items, lambda t: t <> y.item))
+  JOIN itemsets s ON s.items = [y.item]
+  WHERE len(z.items) >= 2 AND z.freq / x.freq >= {confidence})
+"""
+
+
+FREQUENT_ITEMSETS_SQL = _itemsets_sql(MIN_SUPPORT) + "SELECT items, freq FROM itemsets"
+
+ASSOCIATION_RULES_SQL = _rules_sql(MIN_SUPPORT, MIN_CONFIDENCE) + (
+    "SELECT antecedent, consequent, confidence, lift, support FROM rules"
+)
+
+MINE_BASKET_RULES_SQL = _rules_sql(STRICT_SUPPORT, STRICT_CONFIDENCE) + (
+    "SELECT antecedent, consequent, confidence, lift, support FROM rules"
+)
+
+BASKET_COMPLETION_SQL = _rules_sql(MIN_SUPPORT, MIN_CONFIDENCE) + """
+SELECT b.basket_id,
+       list_sort(list_filter(coalesce(list_distinct(list(r.consequent) FILTER (WHERE r.consequent IS NOT NULL)), []),
+                             lambda c: NOT list_contains(b.items, c))) AS prediction
+FROM b LEFT JOIN rules r ON list_has_all(b.items, r.antecedent)
+GROUP BY b.basket_id, b.items
+"""
