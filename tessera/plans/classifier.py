@@ -296,14 +296,17 @@ def train_news_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out lines, correct predictions and their share (null with no lines)."""
     return evaluation.accuracy(train_news_classifier(spark, data_dir))
 
 
 def classifier_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out lines counted by true and predicted category."""
     return evaluation.confusion_matrix(train_news_classifier(spark, data_dir))
 
 
 def classifier_per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the held-out predictions per category."""
     return evaluation.per_class_metrics(train_news_classifier(spark, data_dir))
 
 
