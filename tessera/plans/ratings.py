@@ -5,6 +5,8 @@ Every public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +150,8 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
         .partitionBy("rated_day")
         .parquet(table_path)
     )
-    events.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    # Each run sets its invalid events aside in a folder of its own.
+    events.where(F.col("reason").isNotNull()).write.parquet(f"{quarantine_path}/run={uuid.uuid4().hex[:12]}")
     return spark.read.parquet(table_path).select(
         "user_id", "item_id", "rating", "rated_at", "ingested_at", F.col("rated_day").cast("date")
     )
