@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +21,29 @@ from tessera.llm.common import saved
 
 #: Labelled documents that a fit uses at most.
 TRAINING_ROWS = 20_000
-BUCKETS = 1 << 17
+#: Words that a model looks at: those whose documents' labels differ most from chance.
+WORDS = 1_000
 FOLDS = 3
-#: L1 weight: few words speak for a category, and most get a weight of zero.
-PENALTY = 0.002
+PENALTY = 0.001
 
 
-def _word_features(df: DataFrame, text: str) -> DataFrame:
-    """``df`` with a vector ``__words`` that marks the hashed lower-case words of a text."""
-    tokens = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+"))
-    hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="__tokens", outputCol="__words")
-    return hashed.transform(df.withColumn("__tokens", tokens)).drop("__tokens")
+def _tokens(text: Column) -> Column:
+    """The distinct lower-case words of a text; none for null."""
+    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+
+
+def _telling_words(table: DataFrame, categories: int) -> list[str]:
+    """Up to ``WORDS`` words by how far their documents' labels are from the average, in deviations."""
+    labels = [f"__y{n}" for n in range(categories)]
+    means = table.agg(*[F.avg(y).alias(y) for y in labels]).first()
+    counts = table.select(F.explode("__tokens").alias("word"), *labels).where("word <> ''").groupBy("word")
+    counts = counts.agg(F.count("*").alias("docs"), *[F.sum(y).alias(y) for y in labels])
+    far = [
+        F.abs(F.col(y) - F.col("docs") * means[y]) / F.sqrt(F.col("docs") * F.lit(means[y] * (1 - means[y]) + 1e-9))
+        for y in labels
+    ]
+    ranked = counts.where("docs > 1").orderBy(F.greatest(*far, F.lit(0.0)).desc(), "word").limit(WORDS)
+    return [row.word for row in ranked.select("word").collect()] or [""]
 
 
 def _assemble(df: DataFrame, earlier: Sequence[str]) -> DataFrame:
@@ -51,7 +63,6 @@ def _fit(df: DataFrame, label: str) -> LogisticRegressionModel:
         rawPredictionCol="__raw",
         predictionCol="__guess",
         regParam=PENALTY,
-        elasticNetParam=1.0,
         maxIter=40,
         family="binomial",
     )
@@ -62,6 +73,7 @@ def _fit(df: DataFrame, label: str) -> LogisticRegressionModel:
 class ClassifierChain:
     """One model per category, in the order in which they predict."""
 
+    vocabulary: CountVectorizerModel
     categories: list[str]
     models: list[LogisticRegressionModel]
 
@@ -71,7 +83,8 @@ class ClassifierChain:
         A null text counts as empty.  A column named ``out`` is replaced.
         """
         kept = [c for c in df.columns if c != out]
-        scored = _word_features(df.select(F.struct(*kept).alias("__row"), F.col(text).alias("__text")), "__text")
+        tokens = df.select(F.struct(*kept).alias("__row"), _tokens(F.col(text)).alias("__tokens"))
+        scored = self.vocabulary.transform(tokens).drop("__tokens")
         names = [f"__p{n}" for n in range(len(self.models))]
         for n, model in enumerate(self.models):
             scored = _probability(model, _assemble(scored, names[:n]), names[n]).drop("__features")
@@ -97,10 +110,14 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int
     has no models to train and a ``ValueError`` says so.
     """
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(FOLDS))
-    table = _word_features(training_rows(docs, labels, categories, rows), "text").withColumn("__fold", fold).drop("text")
-    table = saved(table, "toxicity-training")
+    chosen = training_rows(docs, labels, categories, rows)
+    table = saved(chosen.select("*", _tokens(F.col("text")).alias("__tokens"), fold.alias("__fold")).drop("text"), "toxicity-training")
     if table.isEmpty():
         raise ValueError("no document has labels for every category")
+    vocabulary = CountVectorizerModel.from_vocabulary(
+        _telling_words(table, len(categories)), inputCol="__tokens", outputCol="__words"
+    ).setBinary(True)
+    table = saved(vocabulary.transform(table).drop("__tokens"), "toxicity-training")
     models, earlier = [], []
     for n in range(len(categories)):
         ready = _assemble(table, earlier)
@@ -117,9 +134,9 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int
                 table = table.unionByName(part)
             table = saved(table, "toxicity-training")
             earlier.append(f"__p{n}")
-    return ClassifierChain(list(categories), models)
+    return ClassifierChain(vocabulary, list(categories), models)
 
 
-def rejected(out: str = "toxicity", category: str = "toxic", threshold: float = 0.5) -> Column:
+def rejected(out: str = "toxicity", category: str = "toxic", threshold: float = 0.3) -> Column:
     """Whether a scored document is to go."""
     return F.col(out)[category] >= threshold
