@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, shard_table, simhash_groups, token_files, toxicity
+from tessera.llm import decontamination, mixing, order_minhash, secrets, shard_table, simhash_groups, token_files, toxicity
 from tessera.sources.tables import read_table
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -64,3 +64,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.score(docs).select(
         "doc_id", toxicity.rejected().alias("toxic"), F.col("toxicity.toxic").alias("toxic_probability"), F.col("toxicity.quality").alias("quality_probability")
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind and the spans found."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find(docs, secrets.train(docs))
+    counts = [secrets.count(F.col("base"), kind).alias(f"n_{kind}") for kind, *_ in secrets.PATTERNS]
+    every = F.sort_array(F.concat("base", "added"))
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"), secrets.listed(every).alias("spans"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it that ends with the next document's start."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("fingerprint", order_minhash.fingerprint(F.col("text")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paired = order_minhash.with_next(docs, ["text", "fingerprint"], parts)
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next.text", F.lit(1), half))
+    paired = paired.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("next"))
+    paired = paired.withColumn("edited_fingerprint", order_minhash.fingerprint(F.col("edited")))
+    return paired.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        order_minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        order_minhash.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item, the place and the similarity."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.matches(docs, read_table(spark, data_dir, "benchmark")).drop("text_hash")
