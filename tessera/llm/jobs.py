@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, mixing, order_minhash, secrets, shard_table, simhash_groups, token_files, toxicity
+from tessera.llm import decontamination, language_id, mixing, order_minhash, secrets, shard_table, simhash_groups, token_files, toxicity
 from tessera.sources.tables import read_table
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -101,3 +101,11 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item, the place and the similarity."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return decontamination.matches(docs, read_table(spark, data_dir, "benchmark")).drop("text_hash")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models that never see a quarter of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    models = language_id.fit(docs.where(~held_out))
+    return language_id.predict(docs, models).withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score", "accepted")
