@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_id, mixing, order_minhash, secrets, shard_table, simhash_groups, token_files, toxicity
+from tessera.llm import decontamination, language_id, mixing, order_minhash, repeats, secrets, shard_table, simhash_groups, token_files, toxicity
 from tessera.sources.tables import read_table
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -109,3 +109,37 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     models = language_id.fit(docs.where(~held_out))
     return language_id.predict(docs, models).withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that the toxicity chain lets pass."""
+    chain = toxicity.fit(docs, read_table(spark, data_dir, "labels"), TOXICITY_CHAIN)
+    return chain.score(docs, out="__toxicity").where(~toxicity.rejected("__toxicity")).drop("__toxicity")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of every group of near duplicates."""
+    return simhash_groups.keep_one(docs)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that contain no benchmark item."""
+    return decontamination.drop_matching(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The training mix: every document as often as its source's target takes it."""
+    return mixing.repeat_rows(mixing.mix(docs, MIX_WEIGHTS))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token files of the documents, read back."""
+    return write_token_files(docs)
