@@ -75,7 +75,23 @@ def runs(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield hashes[place[starts]].view(np.int64), at + starts, np.diff(np.append(starts, count))
 
 
+def _settled(marker: np.ndarray, whole: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which runs equal an earlier one among those given."""
+    ranked = np.lexsort((start, doc, whole, marker))
+    m, w, d, s = marker[ranked], whole[ranked], doc[ranked], start[ranked]
+    new = np.concatenate([[True], (m[1:] != m[:-1]) | (w[1:] != w[:-1])])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    found = np.zeros(len(marker), bool)
+    found[ranked] = (d != d[first]) | (s != s[first])
+    return found
+
+
 def _all_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of all texts.  Runs that equal an earlier one of the same batch are settled here.
+
+    A settled run takes its text's hash in place of its marker, so that a string which
+    occurs everywhere does not gather in one task.
+    """
     for batch in batches:
         parts: list[list[np.ndarray]] = []
         ids, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -85,7 +101,10 @@ def _all_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size = len(start)
                 parts.append([marker, np.array(whole, np.uint64).view(np.int64), np.full(size, doc), np.full(size, text), start, length])
         if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], ["marker", "whole", "doc", "text", "start", "length"])
+            marker, whole, doc, text, start, length = (np.concatenate(c) for c in zip(*parts, strict=True))
+            settled = _settled(marker, whole, doc, start)
+            columns = [settled, np.where(settled, text, marker), whole, doc, text, start, length]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["settled", "marker", "whole", "doc", "text", "start", "length"])
 
 
 def repeated(data: np.ndarray, at: np.ndarray, group: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -205,11 +224,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         data.alias("data"),
     )
     found = texts.where(F.octet_length("data") >= WIDTH).select("doc", "text", "data")
-    found = found.mapInArrow(_all_runs, "marker long, whole long, doc long, text long, start long, length long")
-    found = found.select("marker", "whole", "doc", F.col("text").alias("text"), F.col("start").cast("int"), F.col("length").cast("int"))
-    earlier = F.rank().over(Window.partitionBy("marker", "whole").orderBy("doc", "start")) > 1
-    group = Window.partitionBy("marker")
-    mixed = F.min("whole").over(group) != F.max("whole").over(group)
+    found = found.mapInArrow(_all_runs, "settled boolean, marker long, whole long, doc long, text long, start long, length long")
+    found = found.select("settled", "marker", "whole", "doc", "text", F.col("start").cast("int"), F.col("length").cast("int"))
+    earlier = F.rank().over(Window.partitionBy("settled", "marker", "whole").orderBy("doc", "start")) > 1
+    earlier = F.col("settled") | earlier
+    group = Window.partitionBy("settled", "marker")
+    mixed = ~F.col("settled") & (F.min("whole").over(group) != F.max("whole").over(group))
     found = found.select("*", earlier.alias("repeat")).select("*", mixed.alias("mixed")).where("repeat or mixed")
     run = F.struct("start", "length")
     marks = found.groupBy("doc", "text").agg(
