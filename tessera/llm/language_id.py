@@ -104,7 +104,7 @@ class LanguageModels:
 
     def judge(self, text: str | None) -> tuple[str, float]:
         """The best language and the lead over the second; the unknown language without letters."""
-        entropy = self.entropy(text) if text else None
+        entropy = self.entropy(text) if text and self.langs else None
         if entropy is None:
             return UNKNOWN, 0.0
         order = np.argsort(entropy, kind="stable")
@@ -157,8 +157,8 @@ def fit(docs: DataFrame) -> LanguageModels:
     """Train on all rows of ``docs`` (``doc_id, text, lang``) that have a text and a language.
 
     There are at most 2^24 different sequences, whatever the corpus, so the counts fit
-    the driver and the models a broadcast.  Raises ``ValueError`` when no row has a
-    language and a letter.
+    the driver and the models a broadcast.  When no row has a language and a letter
+    there are no models, and every text is of unknown language.
     """
     known = docs.where("text is not null and lang is not null").select(
         "text", "lang", F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1_000_000)).alias("draw")
@@ -173,7 +173,8 @@ def fit(docs: DataFrame) -> LanguageModels:
         .toPandas()
     )
     if not len(counts):
-        raise ValueError("no text with a language to learn from")
+        none = np.empty(0)
+        return LanguageModels([], none, none, none, none, np.array([0.0]), np.array([0.0]))
     keys = np.unique(counts.gram.to_numpy())
     langs = sorted(counts.lang.unique())
     parts = []

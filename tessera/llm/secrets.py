@@ -85,14 +85,18 @@ def train(docs: DataFrame) -> list[float]:
     labelled = found.union(digests).withColumn("random", F.lit(1)).union(plain.withColumn("random", F.lit(0)))
     counts = labelled.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
     n, place = len(ALPHABET), {c: i for i, c in enumerate(ALPHABET)}
-    seen = [[[0.5] * n for _ in range(n)] for _ in range(2)]
+    seen = [[[0.0] * n for _ in range(n)] for _ in range(2)]
     for row in counts.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).collect():
         seen[row.random][place[row.pair[0]]][place[row.pair[1]]] += row["count"]
-    return [
-        math.log(seen[1][a][b] / sum(seen[1][a])) - math.log(seen[0][a][b] / sum(seen[0][a]))
-        for a in range(n)
-        for b in range(n)
-    ]
+    random, ordinary = (_transitions(table) for table in seen)
+    return [math.log(random[a][b] / ordinary[a][b]) for a in range(n) for b in range(n)]
+
+
+def _transitions(seen: list[list[float]]) -> list[list[float]]:
+    """Probability of each character after each other one; rare pairs lean on the single character's share."""
+    share = [sum(row[b] for row in seen) + 0.1 for b in range(len(seen))]
+    total = sum(share)
+    return [[(n + 2 * share[b] / total) / (sum(row) + 2) for b, n in enumerate(row)] for row in seen]
 
 
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:

@@ -73,7 +73,7 @@ def _fit(df: DataFrame, label: str) -> LogisticRegressionModel:
 class ClassifierChain:
     """One model per category, in the order in which they predict."""
 
-    vocabulary: CountVectorizerModel
+    vocabulary: CountVectorizerModel | None
     categories: list[str]
     models: list[LogisticRegressionModel]
 
@@ -83,6 +83,8 @@ class ClassifierChain:
         A null text counts as empty.  A column named ``out`` is replaced.
         """
         kept = [c for c in df.columns if c != out]
+        if self.vocabulary is None:
+            return df.select(*kept, F.struct(*[F.lit(0.0).alias(c) for c in self.categories]).alias(out))
         tokens = df.select(F.struct(*kept).alias("__row"), _tokens(F.col(text)).alias("__tokens"))
         scored = self.vocabulary.transform(tokens).drop("__tokens")
         names = [f"__p{n}" for n in range(len(self.models))]
@@ -107,13 +109,13 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int
     """Train a chain on documents with labels (``doc_id`` and one 0/1 column per category).
 
     Uses at most ``rows`` labelled documents.  Without any labelled document the chain
-    has no models to train and a ``ValueError`` says so.
+    has no models and gives every category the probability 0.
     """
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(FOLDS))
     chosen = training_rows(docs, labels, categories, rows)
     table = saved(chosen.select("*", _tokens(F.col("text")).alias("__tokens"), fold.alias("__fold")).drop("text"), "toxicity-training")
     if table.isEmpty():
-        raise ValueError("no document has labels for every category")
+        return ClassifierChain(None, list(categories), [])
     vocabulary = CountVectorizerModel.from_vocabulary(
         _telling_words(table, len(categories)), inputCol="__tokens", outputCol="__words"
     ).setBinary(True)
