@@ -71,7 +71,7 @@ def train(docs: DataFrame) -> list[float]:
 
     The random sample joins the values that the patterns find in ``docs`` with as many
     digests in base 64, which cover the letters that known forms lack.  The ordinary
-    sample holds distinct identifiers.  Both are chosen by hash, up to ``SAMPLE`` each.
+    sample holds distinct identifiers that the models will not judge.  Both are chosen by hash, up to ``SAMPLE`` each.
     """
 
     def sample(strings: DataFrame) -> DataFrame:
@@ -81,14 +81,15 @@ def train(docs: DataFrame) -> list[float]:
     known = F.flatten(F.array(*[F.when(text.rlike(p), F.regexp_extract_all(text, F.lit(p), F.lit(g))).otherwise(F.array().cast("array<string>")) for _, p, g, _ in PATTERNS]))
     found = sample(docs.select(F.explode(known).alias("value")))
     digests = docs.sparkSession.range(SAMPLE // 4).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("value"))
-    plain = sample(docs.select(F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value")))
+    plain = docs.select(F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
+    plain = sample(plain.where(~F.col("value").rlike(TOKEN)))
     labelled = found.union(digests).withColumn("random", F.lit(1)).union(plain.withColumn("random", F.lit(0)))
     counts = labelled.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
     n, place = len(ALPHABET), {c: i for i, c in enumerate(ALPHABET)}
     seen = [[[0.0] * n for _ in range(n)] for _ in range(2)]
     for row in counts.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).collect():
         seen[row.random][place[row.pair[0]]][place[row.pair[1]]] += row["count"]
-    random, ordinary = (_transitions(table) for table in seen)
+    ordinary, random = (_transitions(table) for table in seen)
     return [math.log(random[a][b] / ordinary[a][b]) for a in range(n) for b in range(n)]
 
 
