@@ -74,13 +74,13 @@ def merge_into_table(spark, target_path: str, batch: DataFrame, buckets: int = 6
     staged_path = new_dir(spark, "article-merge")
     if path_exists(spark, target_path):
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        current = spark.read.parquet(target_path).where(F.col("bucket").isin(touched)).drop("bucket")
+        current = spark.read.schema(incoming.schema).parquet(target_path).where(F.col("bucket").isin(touched)).drop("bucket")
         merged = merge_latest(current, batch).withColumn("bucket", bucket)
     else:
         merged = incoming
     merged.write.partitionBy("bucket").parquet(staged_path)
     (
-        spark.read.parquet(staged_path)
+        spark.read.schema(merged.schema).parquet(staged_path)  # an empty batch leaves no files to infer from
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

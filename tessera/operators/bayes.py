@@ -39,10 +39,6 @@ from tessera.storage import new_dir, path_exists
 
 SMOOTHING = 1.0
 
-# A class list longer than this is refused: the model keeps one weight per
-# class and bucket, and the scoring plan one aggregate per class.
-MAX_CLASSES = 1_000
-
 # Broadcast a bucket-keyed model table only while its worst-case size, set by
 # the bucket count and the class count, stays below this many bytes.
 BROADCAST_BYTES = 256 * 1024 * 1024
@@ -222,8 +218,6 @@ def fit(
     class_rows = docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_lines")).collect()
     if not class_rows:
         raise ValueError("no training documents")
-    if len(class_rows) > MAX_CLASSES:
-        raise ValueError(f"{len(class_rows)} classes exceed the limit of {MAX_CLASSES}")
     counts = {r["category"]: int(r["n_lines"]) for r in class_rows}
     categories = sorted(counts)
     n_train = sum(counts.values())
@@ -262,13 +256,11 @@ def fit(
     log_priors = [math.log((counts[c] + lam) / (n_train + k_classes * lam)) for c in categories]
     log_defaults = [math.log(lam / (totals.get(c, 0.0) + num_features * lam)) for c in categories]
 
-    per_class.groupBy("bucket").agg(
-        F.array(
-            *[
-                F.coalesce(F.max(F.when(F.col("label") == k, F.log1p(F.col("s") / lam))), F.lit(0.0))
-                for k in range(k_classes)
-            ]
-        ).alias("deltas")
+    # One weight per class: those of the bucket's classes by label, 0 for the others.
+    own = F.map_from_entries(F.collect_list(F.struct("label", F.log1p(F.col("s") / lam))))
+    every = F.sequence(F.lit(0), F.lit(k_classes - 1))
+    per_class.groupBy("bucket").agg(own.alias("own")).select(
+        "bucket", F.transform(every, lambda k: F.coalesce(F.col("own")[k], F.lit(0.0))).alias("deltas")
     ).write.mode(mode).parquet(f"{folder}/weights")
     spark.createDataFrame(
         [

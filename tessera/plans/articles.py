@@ -11,7 +11,7 @@ stream) can feed them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
@@ -205,6 +205,18 @@ def scored_articles_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def classifier_site_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each predicted category among a site's articles of a week.
+
+    An article counts once, in the week (from Monday, UTC) and site of its latest crawl.
+    """
+    week = F.trunc("day", "week").alias("week")
+    counts = scored_articles_by_site_day(spark, data_dir).groupBy("site", week, "prediction")
+    counts = counts.agg(F.sum("n_articles").alias("n_articles"))
+    total = F.sum("n_articles").over(Window.partitionBy("site", "week"))
+    return counts.withColumn("share", F.col("n_articles") / total)
+
+
 def build_training_corpus(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Corpus lines ``category,word word`` from each labeled article's latest crawl."""
     seg = S.Segmenter(normalized_lexicon(spark, data_dir))

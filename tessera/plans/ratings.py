@@ -8,13 +8,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tessera.functions.dates import utc_date
 from tessera.operators import ratings as R
 from tessera.sources.json import PROFILE_SCHEMA, parse_json_lines
 from tessera.sources.tables import read_table
-from tessera.storage import new_dir
+from tessera.storage import new_dir, path_exists
 
 DEFAULT_USER = 7
 
@@ -121,9 +123,17 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
     earliest-ingested copy, in one partially aggregated pass; later copies are
     dropped.  An event whose counting copy is not a whole star from 1 to 5 goes
     to the quarantine with its reason and the number of copies seen.
-    Partitions are overwritten dynamically, so rerunning on the same input
-    leaves the table unchanged.
+    A delivery is merged with the events its days already hold before those
+    partitions are overwritten, so deliveries may come in any order, and one
+    that comes again leaves the table unchanged.
     """
+    columns = ["user_id", "item_id", "rating", "rated_at", "ingested_at"]
+    ratings = ratings.select(*columns)
+    if path_exists(spark, table_path):
+        schema = StructType([*ratings.schema.fields, StructField("rated_day", DateType())])
+        days = ratings.select(utc_date("rated_at").alias("rated_day")).distinct()
+        held = spark.read.schema(schema).parquet(table_path).join(days, "rated_day", "left_semi")
+        ratings = ratings.unionByName(held.select(*columns))
     first = F.min(F.struct("ingested_at", "rating")).alias("m")
     events = (
         ratings.groupBy("user_id", "item_id", "rated_at")
@@ -163,6 +173,30 @@ def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, raw_ratings(spark, data_dir), f"{base}/ratings", f"{base}/quarantine")
 
 
+def rating_user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first rating: users, and how many of them rate in each month since.
+
+    Counts every stored row with a rating.  Months run to the last one with any
+    rating, also where nobody of a cohort was active.
+    """
+    month = F.trunc(utc_date("rated_at"), "month")
+    active = raw_ratings(spark, data_dir).where("rating is not null").select("user_id", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    counts = active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    last = counts.agg(F.max("month").alias("last"))
+    cohorts = counts.where("month = cohort_month").select("cohort_month", F.col("n_active").alias("n_users"))
+    months = F.explode(F.sequence("cohort_month", "last", F.expr("interval 1 month"))).alias("month")
+    grid = cohorts.join(F.broadcast(last)).select("cohort_month", "n_users", months)
+    active_users = F.coalesce("n_active", F.lit(0))
+    return grid.join(counts, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "n_users",
+        active_users.alias("n_active"),
+        (active_users / F.col("n_users")).alias("retention"),
+    )
+
+
 # -- user profiles (JSON Lines) ---------------------------------------------
 
 def parsed_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

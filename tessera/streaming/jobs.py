@@ -53,7 +53,7 @@ def _first_arrivals(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         firsts = shape(batch).withColumn("_day", utc_date(day_of))
-        earlier = table.read(before=batch_id)
+        earlier = table.read(before=batch_id, schema=firsts.schema)
         if earlier is not None:
             days = [r["_day"] for r in firsts.select("_day").distinct().collect()]
             seen = earlier.where(F.col("_day").isin(days)).select(*keys)
@@ -64,24 +64,20 @@ def _first_arrivals(
 
 
 def dedupe_ratings(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """One row per rating event (user, film, rated_at): its first-arrived copy.
+    """One row per rating event (user, film, rated_at), appended once: its first-arrived copy.
 
-    The earliest copy per event is a streaming ``min`` kept in the state
-    store, one small row per event, so each micro-batch costs what it reads
-    however far apart the copies arrive.  Each micro-batch writes the events
-    it touched; since the minimum never changes back, the newest row per event
-    in the table is its first-arrived copy.
+    Within a micro-batch the earliest copy counts.  Events already in the table are
+    dropped; only the days that a batch's events fall in are read for that.
     """
-    firsts = stream.groupBy(*EVENT_KEY).agg(F.min(F.struct("ingested_at", "rating")).alias("m")).select(
-        "user_id", "item_id", F.col("m.rating").alias("rating"), "rated_at",
-        F.col("m.ingested_at").alias("ingested_at"),
-    )
-    table = BatchTable(spark, table_path)
-    writer = firsts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.write(batch, batch_id)
-    ).option("checkpointLocation", checkpoint)
-    _run(writer)
-    return table.newest_per_key(EVENT_KEY)
+
+    def shape(batch: DataFrame) -> DataFrame:
+        first = F.min(F.struct("ingested_at", "rating")).alias("m")
+        return batch.groupBy(*EVENT_KEY).agg(first).select(
+            "user_id", "item_id", F.col("m.rating").alias("rating"), "rated_at", F.col("m.ingested_at").alias("ingested_at")
+        )
+
+    _first_arrivals(spark, stream, EVENT_KEY, shape, table_path, checkpoint, "rated_at")
+    return BatchTable(spark, table_path).read().drop("batch", "_day")
 
 
 def clean_articles(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
@@ -107,28 +103,26 @@ def rating_window_counts(
     table_path: str,
     checkpoint: str,
     max_delay: str = "24 hours",
-    watermark: str = "26 hours",
 ) -> DataFrame:
     """Ratings per film and tumbling UTC hour of ``rated_at``.
 
-    Rows ingested more than ``max_delay`` after ``rated_at`` are left out.
-    Window counts are kept in operator state and each micro-batch's updated
-    windows are written; the table's newest row per window is its count.  The
-    watermark lets Spark drop the state of windows no in-time row can reach.
+    Rows ingested more than ``max_delay`` after ``rated_at`` are left out.  Each
+    micro-batch appends its own partial counts, and a window's count is their sum.
+    So the result depends neither on how batches are cut nor on future-dated
+    ratings, and no state is kept between batches.
     """
     timely = stream.where(F.col("ingested_at") <= F.col("rated_at") + F.expr(f"INTERVAL {max_delay}"))
-    counts = (
-        timely.withWatermark("rated_at", watermark)
-        .groupBy("item_id", F.window("rated_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
-        .select("item_id", F.col("w.start").alias("window_start"), "n_ratings", "sum_rating")
-    )
     table = BatchTable(spark, table_path)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.write(batch, batch_id)
-    ).option("checkpointLocation", checkpoint)
-    _run(writer)
-    return table.newest_per_key(["item_id", "window_start"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy("item_id", F.window("rated_at", "1 hour").alias("w"))
+        counts = windows.agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
+        table.write(counts.select("item_id", F.col("w.start").alias("window_start"), "n_ratings", "sum_rating"), batch_id)
+
+    _run(timely.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint))
+    return table.read().groupBy("item_id", "window_start").agg(
+        F.sum("n_ratings").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")
+    )
 
 
 def frequent_pairs(

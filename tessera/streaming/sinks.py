@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.storage import path_exists
 
@@ -30,11 +31,18 @@ class BatchTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """All rows written by batches earlier than ``before`` (all batches if None)."""
+    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame | None:
+        """All rows written by batches earlier than ``before`` (all batches if None).
+
+        With the rows' ``schema`` the folder may lack data files, as it does when the
+        first batch was stopped while it wrote.
+        """
         if not self.exists():
             return None
-        rows = self.spark.read.parquet(self.path)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType([*schema.fields, StructField("batch", LongType())]))
+        rows = reader.parquet(self.path)
         if before is not None:
             rows = rows.where(F.col("batch") < F.lit(before))
         return rows

@@ -107,3 +107,9 @@ def test_fit_does_not_depend_on_partitioning(spark, small_dir):
     rows_a = sorted(tuple(r) for r in a.score_rows(test, ["line_id"]).collect())
     rows_b = sorted(tuple(r) for r in b.score_rows(test.repartition(5), ["line_id"]).collect())
     assert rows_a == rows_b
+
+
+def test_more_than_a_thousand_classes(spark):
+    rows = spark.range(1001).selectExpr("id", "cast(id as string) as category", "array(concat('w', id)) as tokens")
+    model = bayes.fit(rows, ["id"], num_features=1 << 20)
+    assert len(model.categories) == 1001 and model.weights.count() > 900

@@ -89,10 +89,21 @@ def test_bucketed_merge_matches_latest_crawls(spark, small_dir, scratch):
     got = {r.newsid: (r.crawled_at, len(r.crawls)) for r in table.collect()}
     assert got == want
     A.merge_into_table(spark, target, rows)
+    A.merge_into_table(spark, target, rows.limit(0))
     again = {r.newsid: (r.crawled_at, len(r.crawls)) for r in spark.read.parquet(target).collect()}
     assert again == want
 
 
+def test_site_mix_counts_every_article_once(spark, small_dir):
+    rows = articles.classifier_site_mix(spark, small_dir).collect()
+    assert sum(r.n_articles for r in rows) == articles.news_articles(spark, small_dir).select("newsid").distinct().count()
+    assert all(r.week.weekday() == 0 for r in rows)
+    weeks = {}
+    for r in rows:
+        weeks[r.site, r.week] = weeks.get((r.site, r.week), 0) + r.share
+    assert all(abs(total - 1) < 1e-9 for total in weeks.values())
+
+
 def test_sketches_meet_their_error_bounds(spark, data_root):
     import math
     import os

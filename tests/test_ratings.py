@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
+from tessera.plans import ratings as plans
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -79,3 +80,31 @@ def test_popularity_and_median(spark):
 def test_lower_median_for_even_counts(spark):
     latest = spark.createDataFrame([(u, 1, float(v)) for u, v in enumerate([4, 1, 3, 2])], "user_id long, item_id long, rating double")
     assert R.approx_median(latest).first().approx_median == 2.0
+
+
+def _write_ratings(spark, folder, rows):
+    schema = "user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/ratings.parquet")
+
+
+def test_user_cohorts(spark, scratch):
+    def day(month):
+        return dt.datetime(2026, month, 3)
+
+    rows = [(1, 1, 3.0, day(1), day(1)), (1, 2, 3.0, day(3), day(3)), (2, 1, 1.0, day(1), day(1)), (3, 1, None, day(1), day(1)), (3, 1, 9.0, day(2), day(2))]
+    _write_ratings(spark, scratch, rows + rows[:1])
+    got = {(str(r.cohort_month), r.months_since): (r.n_users, r.n_active, r.retention) for r in plans.rating_user_cohorts(spark, scratch).collect()}
+    assert got == {
+        ("2026-01-01", 0): (2, 2, 1.0), ("2026-01-01", 1): (2, 0, 0.0), ("2026-01-01", 2): (2, 1, 0.5),
+        ("2026-02-01", 0): (1, 1, 1.0), ("2026-02-01", 1): (1, 0, 0.0),
+    }
+
+
+def test_two_deliveries_for_one_day_keep_both(spark, scratch):
+    schema = "user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp"
+    morning, evening = dt.datetime(2026, 1, 5, 8), dt.datetime(2026, 1, 5, 20)
+    for n, order in enumerate([(1, 2), (2, 1)]):
+        for user in order:
+            rows = [(user, 1, 4.0, morning if user == 1 else evening, evening)]
+            table = plans.ingest(spark, spark.createDataFrame(rows, schema), f"{scratch}/t{n}", f"{scratch}/q{n}")
+        assert sorted(r.user_id for r in table.collect()) == [1, 2]

@@ -38,7 +38,8 @@ def test_window_counts_leave_out_late_rows(spark, scratch):
     h = dt.timedelta(hours=1)
     source = os.path.join(scratch, "src")
     rows = [
-        (1, 1, 4.0, T0, T0 + h), (2, 1, None, T0 + 0.5 * h, T0 + h), (3, 1, 2.0, T0, T0 + 25 * h),
+        (1, 1, 4.0, T0, T0 + h), (5, 3, 1.0, T0 + 999 * h, T0 + h),  # dated in the future
+        (2, 1, None, T0 + 0.5 * h, T0 + h), (3, 1, 2.0, T0, T0 + 25 * h),
         (1, 2, 5.0, T0 + 2 * h, T0 + 3 * h),
     ]
     write_chunk(spark, f"{source}/chunk0000", rows[:2])
@@ -46,7 +47,7 @@ def test_window_counts_leave_out_late_rows(spark, scratch):
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{source}/chunk*")
     result = jobs.rating_window_counts(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
     got = sorted((r.item_id, r.window_start, r.n_ratings, r.sum_rating) for r in result.collect())
-    assert got == [(1, T0, 2, 4.0), (2, T0 + 2 * h, 1, 5.0)]
+    assert got == [(1, T0, 2, 4.0), (2, T0 + 2 * h, 1, 5.0), (3, T0 + 999 * h, 1, 1.0)]
 
 
 def test_frequent_pairs_count_across_batches(spark, scratch):
