@@ -12,6 +12,7 @@ documents it wants, and notices damage.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -35,6 +36,8 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 #: Encoded words are remembered up to this many per task.
 CACHED_WORDS = 500_000
+#: Texts whose new words are encoded in one call.
+TOGETHER = 200
 #: Rows that a reading task returns at a time.
 READ_ROWS = 1_000
 
@@ -122,21 +125,22 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str) -> None:
+        # Spark keeps the cores busy; a thread pool in each task would only contend for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of every text, as little-endian 32-bit integers."""
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known = {"": b""}
-                    new = list(set(words) - {""})
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join([self.known[word] for word in words])
+        for at in range(0, len(texts), TOGETHER):
+            group = [text.replace("\n", " ").split(" ") for text in texts[at : at + TOGETHER]]
+            if len(self.known) > CACHED_WORDS:
+                self.known = {"": b""}
+            new = list(set().union(*group).difference(self.known))
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            for words in group:
+                yield b"".join([self.known[word] for word in words])
 
 
 def write(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:
