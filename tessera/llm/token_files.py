@@ -16,6 +16,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -34,8 +35,8 @@ from tessera.storage import new_dir
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
-#: Encoded words are remembered up to this many per task.
-CACHED_WORDS = 500_000
+#: Encoded words are remembered up to this many per Python worker (about 200 MB).
+CACHED_WORDS = 1_000_000
 #: Texts whose new words are encoded in one call.
 TOGETHER = 200
 #: Rows that a reading task returns at a time.
@@ -138,11 +139,17 @@ class WordEncoder:
                 self.known = {"": b""}
             new = list(set().union(*group).difference(self.known))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
             for words in group:
                 yield b"".join([self.known[word] for word in words])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of a Python worker, whose later tasks start with the words it knows."""
+    return WordEncoder(tokenizer)
+
+
 def write(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Encode ``doc_id, text`` into token files in ascending ``doc_id`` order.
 
@@ -160,7 +167,7 @@ def write(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = Non
         batch = next(batches := iter(batches), None)
         if batch is None:
             return
-        part, encoder = TaskContext.get().partitionId(), WordEncoder(tokenizer)
+        part, encoder = TaskContext.get().partitionId(), word_encoder(tokenizer)
         fs, path = open_folder(folder)
         fs.create_dir(path, recursive=True)
         name, n_tokens = f"part-{part:06d}-{uuid.uuid4().hex}.tokens", 0
