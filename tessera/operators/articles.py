@@ -6,10 +6,13 @@ latest crawl of an article is its row with the greatest ``crawled_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
+from tessera.operators.segment import is_han_word
 from tessera.storage import new_dir, path_exists
 
 ARTICLE_COLUMNS = ["newsid", "site", "url", "title", "text", "category", "crawled_at", "ingested_at"]
@@ -60,22 +63,26 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     ).select("newsid", *[F.col(f"_m.{c}").alias(c) for c in ARTICLE_COLUMNS if c != "newsid"], "crawls")
 
 
-def merge_into_table(spark, target_path: str, batch: DataFrame, buckets: int = 64) -> None:
-    """Merge a batch of crawl rows into the keyed table at ``target_path``.
+def merge_buckets(
+    spark: SparkSession,
+    target_path: str,
+    incoming: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int = 64,
+) -> None:
+    """Bring ``incoming`` (one row per ``newsid``) into the keyed table at ``target_path``.
 
-    The table is partitioned by ``bucket``, a hash of ``newsid``.  A merge reads
-    only the buckets the batch touches, merges them with the batch, stages the
-    result in the shared folder and overwrites just those bucket partitions;
-    the rest of the table is not rewritten.  Replaying a batch leaves the table
-    as it was.
+    The table is partitioned by ``bucket``, a hash of ``newsid``.  Only the buckets
+    that ``incoming`` touches are read; ``merge`` turns their rows into the new ones,
+    which are staged in the shared folder and overwrite just those partitions.
     """
     bucket = F.pmod(F.xxhash64("newsid"), F.lit(buckets)).cast("int")
-    incoming = merge_latest(None, batch).withColumn("bucket", bucket)
+    incoming = incoming.withColumn("bucket", bucket)
     staged_path = new_dir(spark, "article-merge")
     if path_exists(spark, target_path):
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         current = spark.read.schema(incoming.schema).parquet(target_path).where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = merge_latest(current, batch).withColumn("bucket", bucket)
+        merged = merge(current).withColumn("bucket", bucket)
     else:
         merged = incoming
     merged.write.partitionBy("bucket").parquet(staged_path)
@@ -86,3 +93,61 @@ def merge_into_table(spark, target_path: str, batch: DataFrame, buckets: int = 6
         .partitionBy("bucket")
         .parquet(target_path)
     )
+
+
+def merge_into_table(spark: SparkSession, target_path: str, batch: DataFrame, buckets: int = 64) -> None:
+    """Merge a batch of crawl rows into the keyed table at ``target_path``.
+
+    Replaying a batch leaves the table as it was.
+    """
+    merge_buckets(spark, target_path, merge_latest(None, batch), lambda current: merge_latest(current, batch), buckets)
+
+
+def upsert_predictions(spark: SparkSession, target_path: str, predictions: DataFrame) -> None:
+    """Upsert ``newsid, crawled_at, prediction`` rows, one per article, into a table keyed by ``newsid``.
+
+    The row of the later crawl stays, so a late, older crawl never replaces a newer
+    one and a batch may come again.
+    """
+
+    def newest(current: DataFrame) -> DataFrame:
+        best = F.max(F.struct("crawled_at", "prediction")).alias("m")
+        return current.unionByName(predictions).groupBy("newsid").agg(best).select("newsid", "m.*")
+
+    merge_buckets(spark, target_path, predictions, newest)
+
+
+def keywords(docs: DataFrame, lexicon: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most telling words of each article: ``newsid, rank, word, tf, df, weight``.
+
+    ``docs`` has ``newsid, words``, one row per article.  A word weighs its occurrences
+    times ``ln((N + 1) / (df + 1))``, rounded to 6 decimals, where ``df`` of all ``N``
+    articles use it.  Equal weights are ranked in the order of the words.  Single Han
+    characters that the normalized ``lexicon`` lacks are scraps of unknown words and do
+    not count.
+    """
+    n_docs = docs.count()
+    counts = docs.select("newsid", F.explode("words").alias("word")).groupBy("newsid", "word").agg(F.count(F.lit(1)).alias("tf"))
+    known = lexicon.select("word", F.lit(True).alias("known"))
+    used = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")).join(known, "word", "left")
+    used = used.where(F.col("known") | (F.length("word") > 1) | ~is_han_word(F.col("word"))).drop("known")
+    weight = F.round(F.col("tf") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1)), 6)
+    order = Window.partitionBy("newsid").orderBy(F.desc("weight"), "word")
+    ranked = counts.join(used, "word").withColumn("weight", weight).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("newsid", "rank", "word", "tf", "df", "weight")
+
+
+def uncrawled(stubs: DataFrame, articles: DataFrame) -> DataFrame:
+    """Announced articles that were never fetched: ``newsid, n_files, sites, first_published``.
+
+    ``stubs`` has ``file_id, newsid, site, published``, the last as ISO-8601 text with an
+    offset; other texts are passed over.
+    """
+    stamp = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)$"
+    published = F.when(F.col("published").rlike(stamp), F.expr("try_cast(published AS timestamp)"))
+    missing = stubs.where("newsid is not null").join(articles.select("newsid"), "newsid", "left_anti")
+    return missing.groupBy("newsid").agg(
+        F.count_distinct("file_id").alias("n_files"),
+        F.array_sort(F.collect_set("site")).alias("sites"),
+        F.min(published).alias("first_published"),
+    )

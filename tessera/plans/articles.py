@@ -191,6 +191,24 @@ def score_articles(
     return model.predict(docs, ["newsid"])
 
 
+def score_raw_articles(articles: DataFrame, model: NaiveBayesText) -> DataFrame:
+    """``newsid, prediction`` for each article's latest crawl, on its text as stored.
+
+    Tags stay and Han text is not segmented: the text (null as empty) is split at white
+    space like a corpus line.  An empty text has one empty token.
+    """
+    text = F.coalesce("text", F.lit(""))
+    tokens = F.when(text == "", F.array(F.lit(""))).otherwise(T.tokenize(text))
+    latest = A.latest_crawls(articles, ["newsid", "text", "crawled_at"])
+    return model.predict(latest.select("newsid", tokens.alias("tokens")), ["newsid"])
+
+
+def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most telling words of each article's latest text."""
+    lexicon = normalized_lexicon(spark, data_dir)
+    return A.keywords(latest_words(spark, data_dir, S.Segmenter(lexicon)), lexicon)
+
+
 def scored_articles_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored articles per site, latest-crawl day and predicted category."""
     model = NaiveBayesText.load(spark, trained(spark, data_dir).model_path)

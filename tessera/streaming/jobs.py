@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.dates import utc_date
 from tessera.functions.text import strip_tags
+from tessera.operators.articles import latest_crawls, upsert_predictions
 from tessera.operators.baskets import pairs_in_basket, parse_items
 from tessera.operators.bayes import NaiveBayesText
 from tessera.operators.segment import Segmenter
+from tessera.storage import new_dir
 from tessera.streaming.sinks import BatchTable
 
 EVENT_KEY = ["user_id", "item_id", "rated_at"]
@@ -110,21 +113,45 @@ def rating_window_counts(
     micro-batch appends its own partial counts, and a window's count is their sum.
     So the result depends neither on how batches are cut nor on future-dated
     ratings, and no state is kept between batches.
+
+    A window is final once a row arrives that was ingested ``max_delay`` or more after
+    its end, as rows arrive in ``ingested_at`` order.  It is then appended, once, to the
+    table that :func:`final_rating_windows` reads.
     """
-    timely = stream.where(F.col("ingested_at") <= F.col("rated_at") + F.expr(f"INTERVAL {max_delay}"))
-    table = BatchTable(spark, table_path)
+    delay = F.expr(f"INTERVAL {max_delay}")
+    counts, arrivals, final = (BatchTable(spark, f"{table_path}/{name}") for name in ("counts", "arrivals", "final"))
+    counts_schema = StructType.fromDDL("item_id long, window_start timestamp, n_ratings long, sum_rating double")
+    arrivals_schema = StructType.fromDDL("newest timestamp")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        windows = batch.groupBy("item_id", F.window("rated_at", "1 hour").alias("w"))
-        counts = windows.agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
-        table.write(counts.select("item_id", F.col("w.start").alias("window_start"), "n_ratings", "sum_rating"), batch_id)
+        timely = batch.where(F.col("ingested_at") <= F.col("rated_at") + delay)
+        windows = timely.groupBy("item_id", F.window("rated_at", "1 hour").alias("w"))
+        found = windows.agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
+        counts.write(found.select("item_id", F.col("w.start").alias("window_start"), "n_ratings", "sum_rating"), batch_id)
+        arrivals.write(batch.agg(F.max("ingested_at").alias("newest")), batch_id)
+        until = arrivals.read(before=batch_id + 1, schema=arrivals_schema).agg(
+            F.max(F.when(F.col("batch") < batch_id, F.col("newest"))).alias("before"), F.max("newest").alias("now")
+        )
+        closed = F.col("window_start") + F.expr("INTERVAL 1 hour") + delay
+        due = counts.read(before=batch_id + 1, schema=counts_schema).join(F.broadcast(until), (closed <= F.col("now")))
+        final.write(_summed(due.where(F.col("before").isNull() | (closed > F.col("before")))), batch_id)
+
+    _run(stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint))
+    return _summed(counts.read(schema=counts_schema))
+
 
-    _run(timely.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint))
-    return table.read().groupBy("item_id", "window_start").agg(
+def _summed(counts: DataFrame) -> DataFrame:
+    """Whole counts per film and window from partial ones."""
+    return counts.groupBy("item_id", "window_start").agg(
         F.sum("n_ratings").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")
     )
 
 
+def final_rating_windows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The windows that :func:`rating_window_counts` has closed so far."""
+    return BatchTable(spark, f"{table_path}/final").read().drop("batch")
+
+
 def frequent_pairs(
     spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str, min_count: int = 10
 ) -> DataFrame:
@@ -150,25 +177,19 @@ def score_articles(
 ) -> DataFrame:
     """Keep one prediction per article, from its latest crawl, as crawls stream in.
 
-    The latest crawl per article (greatest ``crawled_at``) is a streaming
-    ``max`` held in the state store, so a late, older crawl never replaces a
-    newer one.  Each micro-batch scores the articles whose state it touched
-    and writes them; the table's row with the greatest ``crawled_at`` per
-    article is the result.
+    Each micro-batch scores the latest crawl it holds of each article and upserts the
+    predictions into a table keyed by ``newsid``, where the later crawl stays.  No
+    state is kept between batches.
     """
     segmenter = Segmenter(lexicon)
-    table = BatchTable(spark, table_path)
-    latest = stream.groupBy("newsid").agg(F.max(F.struct("crawled_at", "text")).alias("m")).select(
-        "newsid", F.col("m.crawled_at").alias("crawled_at"), F.col("m.text").alias("text")
-    )
+    schema = "newsid string, prediction string, crawled_at timestamp"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        docs = segmenter.add_words(batch, "text", "tokens")
-        table.write(model.predict(docs, ["newsid", "crawled_at"]), batch_id)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(score).option("checkpointLocation", checkpoint))
-    rows = table.read()
-    best = F.max(F.struct("crawled_at", "prediction")).alias("m")
-    return rows.groupBy("newsid").agg(best).select(
-        "newsid", F.col("m.crawled_at").alias("crawled_at"), F.col("m.prediction").alias("prediction")
-    )
+        latest = latest_crawls(batch, ["newsid", "text", "crawled_at"])
+        docs = segmenter.add_words(latest, "text", "tokens")
+        staged = new_dir(spark, "stream-predictions")
+        model.predict(docs, ["newsid", "crawled_at"]).write.parquet(staged)
+        upsert_predictions(spark, table_path, spark.read.schema(schema).parquet(staged))
+
+    _run(stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint))
+    return spark.read.schema(schema).parquet(table_path).select("newsid", "crawled_at", "prediction")

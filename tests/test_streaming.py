@@ -50,6 +50,24 @@ def test_window_counts_leave_out_late_rows(spark, scratch):
     assert got == [(1, T0, 2, 4.0), (2, T0 + 2 * h, 1, 5.0), (3, T0 + 999 * h, 1, 1.0)]
 
 
+def test_windows_are_appended_once_when_final(spark, scratch):
+    h = dt.timedelta(hours=1)
+    chunks = [
+        [(1, 1, 4.0, T0, T0 + h), (9, 3, 1.0, T0 + 999 * h, T0 + h)],  # one dated in the future
+        [(2, 1, 3.0, T0, T0 + 24 * h), (3, 2, 5.0, T0 + 20 * h, T0 + 24 * h)],
+        [(4, 4, 2.0, T0 + 29 * h, T0 + 30 * h)],
+        [(5, 4, 2.0, T0 + 30 * h, T0 + 31 * h)],
+    ]
+    for per_trigger in (1, 4):
+        base = os.path.join(scratch, f"by{per_trigger}")
+        for i, rows in enumerate(chunks):
+            write_chunk(spark, f"{base}/src/chunk{i:04d}", rows)
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", per_trigger).parquet(f"{base}/src/chunk*")
+        jobs.rating_window_counts(spark, stream, f"{base}/t", f"{base}/c")
+        final = jobs.final_rating_windows(spark, f"{base}/t").collect()
+        assert [(r.item_id, r.window_start, r.n_ratings, r.sum_rating) for r in final] == [(1, T0, 2, 7.0)]
+
+
 def test_frequent_pairs_count_across_batches(spark, scratch):
     source = os.path.join(scratch, "src")
     schema = "basket_id long, placed_at timestamp, items string"
