@@ -1,7 +1,9 @@
 """Fingerprints of texts by order MinHash, which follow edit distance.
 
-A text is a sequence of pieces: words, cut after twelve characters.  Its k-mers of
-pieces are numbered by occurrence, so repeats are told apart, and hashed into bins.
+A text is a sequence of pieces: words of up to twelve characters.  Longer runs and
+scripts written without spaces give a piece at each character, the few characters from
+there on, so an insertion changes only the pieces around it.  The k-mers of pieces are
+numbered by occurrence, so repeats are told apart, and hashed into bins.
 In each bin the numbered k-mers with the smallest hashes are selected and put back
 into text order; a hash of that ordered tuple is the bin's part of the fingerprint.
 Texts agree in a bin only when they share the selected k-mers in the same order, so
@@ -15,7 +17,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import bind
 
-PIECE = r"[^\x20\x09-\x0D]{1,12}"
+#: Scripts that put no spaces between words (Thai to Tibetan, Burmese, Khmer, kana, Han), as
+#: ranges, which match several times faster than script names; and all else but white space.
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+SPACED = rf"[^\x20\x09-\x0D{UNSPACED}]"
+#: Group 1 is a piece: a whole word, or four characters that overlap with the next piece's.
+PIECE = rf"(?s)(?=((?<!{SPACED}){SPACED}{{1,12}}+(?!{SPACED})|[{UNSPACED}]{{1,4}}|{SPACED}{{4}}))(?:[{UNSPACED}]|\1(?!{SPACED})|.)"
 #: Pieces in a k-mer, k-mers in a tuple, and bins (a power of two).
 KMER, TUPLE, BINS = 2, 2, 64
 #: Hexadecimal digits per bin; an empty bin is written in dots.
@@ -40,7 +47,7 @@ def _starts(items: Column, shift: int) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: ``BINS`` groups of hexadecimal digits.  A null text counts as empty."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1))
 
     def of_pieces(pieces: Column) -> Column:
         def kmer(i: Column) -> Column:

@@ -168,6 +168,18 @@ def test_fingerprints_follow_edits(spark):
     assert 1 > small > large > other
 
 
+def test_fingerprints_follow_edits_without_spaces(spark):
+    # Made-up texts: random characters of a script, and a random line of data.
+    alphabets = ["".join(map(chr, range(0x4E00, 0x5200))), "".join(map(chr, range(0x0E01, 0x0E2F))), "abcdefghijklmnopqrstuvwxyz0123456789"]
+    texts = ["".join(random.Random(n).choices(letters, k=600)) for n, letters in enumerate(alphabets)]
+    others = ["".join(random.Random(9 + n).choices(letters, k=600)) for n, letters in enumerate(alphabets)]
+    rows = [(t, t[5] + t, t[:300] + t[301:], o) for t, o in zip(texts, others, strict=True)]
+    df = spark.createDataFrame(rows, "text string, inserted string, deleted string, other string")
+    prints = df.select(*[order_minhash.fingerprint(F.col(c)).alias(c) for c in df.columns])
+    for r in prints.select(*[order_minhash.likeness(F.col("text"), F.col(c)).alias(c) for c in df.columns[1:]]).collect():
+        assert r.inserted > 0.8 and r.deleted > 0.8 and r.other < 0.1
+
+
 def test_next_document_in_every_range(make_docs):
     rows = [(n * 7 % 101, f"t{n * 7 % 101}", "a") for n in range(101)]
     got = order_minhash.with_next(make_docs(rows).select("doc_id", "text"), ["text"], 5).collect()
