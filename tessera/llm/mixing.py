@@ -5,7 +5,8 @@ size gives every document a whole copy first; the rest of the target is drawn
 without replacement.  For the draw each document gets a random number ``u``,
 fixed by its content, and documents are ranked by the odds of ``u`` divided by
 the odds of inclusion.  The best-ranked documents are taken until their words
-reach the target.
+reach the target.  Where long documents leave a source short of its target or over
+it, further passes add or return documents that fit into what is missing or too much.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tessera.llm.common import WORD, broadcast_within, saved
 
 #: Ranks fall into this many bins per source, so that only one bin needs an exact order.
 BINS = 4096
+#: Share of its target that a source may miss before its documents are passed over again.
+MISS = 0.001
 #: A table with one narrow row per source is broadcast up to this many rows.
 BROADCAST_SOURCES = 100_000
 
@@ -64,81 +67,123 @@ def _rank(u: Column, inclusion: Column) -> Column:
     return ratio / (1 + ratio)
 
 
-def mix(
-    docs: DataFrame,
-    weights: Sequence[float],
-    total_share: float = 1.5,
-    max_copies: float = 2.0,
-    seed: int = 17,
-) -> DataFrame:
-    """``docs`` with a column ``mix``: ``size, source_size, target, copies`` (longs, target double).
+def _planned(table: DataFrame, plan: DataFrame) -> DataFrame:
+    """``table`` with the columns that ``plan`` has for each source."""
+    plan = broadcast_within(plan.withColumnRenamed("source", "__source"), BROADCAST_SOURCES)
+    return table.join(plan, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
 
-    Needs the columns ``doc_id, text, source``; a column named ``mix`` is replaced.
-    A null source is a source of its own.  A null or empty text has size 0.  Equal
-    rows have equal ranks and are taken together, so reruns agree however the rows
-    are partitioned.  The draw stops before the document that would pass the target,
-    and one more document, the nearest in size, closes the gap.
+
+def _drawn(passes: Column) -> Column:
+    """Whether the draw holds a document of ``size, u, inclusion`` after ``passes``.
+
+    A pass with a gap above 0 adds documents, one with a gap below 0 returns some.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), 11)
-    u = (bits + 0.5) / F.lit(float(2**53))
-    light = saved(docs.select("source", word_count(F.col("text")).alias("size"), u.alias("u")), "mix-sizes")
-    sizes = light.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = targets(sizes, weights, total_share, max_copies)
-    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    plan = plan.withColumn("whole", F.floor(ratio)).withColumn("inclusion", ratio - F.floor(ratio))
-    plan = plan.withColumn("draw", F.col("target") - F.col("whole") * F.col("source_size"))
-    plan = saved(plan, "mix-plan")
+    rank = _rank(F.col("u"), F.col("inclusion"))
+
+    def after(drawn: Column, one: Column) -> Column:
+        surplus = one["gap"] < 0
+        upto_cut = (F.col("size") <= F.abs(one["gap"])) & (F.when(surplus, -rank).otherwise(rank) <= one["cut"])
+        moved = upto_cut | F.coalesce(F.col("u") == one["closing"], F.lit(False))
+        return F.when((drawn == surplus) & moved, ~drawn).otherwise(drawn)
+
+    return F.aggregate(passes, F.lit(False), after)
 
-    def planned(table: DataFrame, other: DataFrame) -> DataFrame:
-        other = other.withColumnRenamed("source", "__source")
-        return table.join(broadcast_within(other, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("__source")), "left")
 
-    ranked = planned(light, plan.where("inclusion > 0").select("source", "inclusion", "draw"))
-    ranked = ranked.where("inclusion is not null").select("source", "size", "u", "draw", _rank(F.col("u"), F.col("inclusion")).alias("rank"))
-    ranked = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
-    # The bin in which each source's draw ends, and the words taken before it.
+def _pass_over(light: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` after one more pass over the documents of its open sources.
+
+    Documents longer than the gap are passed over.  The others move in order of rank, up
+    to the first that would pass the target; then one more document, the nearest in size
+    to what is left, moves if that brings the source closer.  A source stays open while
+    it misses its target by more than ``MISS`` and the last pass brought it closer.
+    """
+    surplus = F.col("gap") < 0
+    rank = _rank(F.col("u"), F.col("inclusion"))
+    movable = _planned(light, plan.where("open").select("source", "inclusion", "gap", "passes")).where("inclusion is not null")
+    movable = movable.where(_drawn(F.col("passes")) == surplus).select(
+        "source", "u", "size", "words", F.abs("gap").alias("left"), F.when(surplus, -rank).otherwise(rank).alias("rank")
+    )
+    fitting = movable.where("size <= left").withColumn("bin", F.floor(F.col("rank") * BINS))
+    # The bin in which each source's pass ends, and the words moved before it.
     upto = Window.partitionBy("source").orderBy("bin")
     ends = (
-        ranked.groupBy("source", "bin", "draw")
-        .agg(F.sum("size").alias("words"))
+        fitting.groupBy("source", "bin", "left")
+        .agg(F.sum("words").alias("words"))
         .withColumn("before", F.sum("words").over(upto) - F.col("words"))
-        .where("before <= draw")
+        .where("before <= left")
         .groupBy("source")
         .agg(F.max_by(F.struct("bin", "before"), "bin").alias("end"))
         .select("source", F.col("end.bin").alias("end_bin"), F.col("end.before").alias("before"))
     )
-    last = planned(ranked, saved(ends, "mix-ends")).where("bin = end_bin")
+    last = _planned(fitting, saved(ends, "mix-ends")).where("bin = end_bin")
     in_order = Window.partitionBy("source").orderBy("rank")
-    reached = F.col("before") + F.sum("words").over(in_order)
+    fits = F.col("reached") <= F.col("left")
     cuts = (
-        last.groupBy("source", "rank", "bin", "draw", "before")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("reached", reached)
+        last.groupBy("source", "rank", "bin", "left", "before")
+        .agg(F.sum("words").alias("words"))
+        .withColumn("reached", F.col("before") + F.sum("words").over(in_order))
         .groupBy("source")
         .agg(
-            F.max(F.when(F.col("reached") <= F.col("draw"), F.col("rank"))).alias("cut"),
-            (F.first("draw") - F.max(F.when(F.col("reached") <= F.col("draw"), F.col("reached")).otherwise(F.col("before")))).alias("gap"),
+            F.max(F.when(fits, F.col("rank"))).alias("cut"),
+            (F.first("left") - F.max(F.when(fits, F.col("reached")).otherwise(F.col("before")))).alias("rest"),
             (F.first("bin") / BINS).alias("bin_start"),
         )
-        .select("source", F.coalesce("cut", F.col("bin_start") - 1e-12).alias("cut"), "gap")
+        .select("source", F.coalesce("cut", F.col("bin_start") - 1e-12).alias("cut"), "rest")
     )
     cuts = saved(cuts, "mix-cuts")
-    # One more document, of the size nearest to the gap, closes what the draw leaves.
-    miss = F.abs(F.col("size") - F.col("gap"))
-    closing = planned(ranked, cuts).where((F.col("rank") > F.col("cut")) & (miss < F.col("gap")))
-    closing = closing.groupBy("source").agg(F.min_by("u", F.struct(miss, "rank")).alias("closing"))
-    plan = saved(planned(planned(plan, cuts).drop("__source"), closing).drop("__source"), "mix-plan")
-    drawn = (_rank(u, F.col("inclusion")) <= F.col("cut")) | (u == F.col("closing"))
-    drawn = (F.col("inclusion") > 0) & F.coalesce(drawn, u == F.col("closing"), F.lit(False))
-    facts = F.struct(
-        word_count(F.col("text")).alias("size"),
-        "source_size",
-        "target",
-        (F.col("whole") + drawn.cast("long")).alias("copies"),
+    # Without a document that fits, nothing is up to the cut and all of the gap is left.
+    cut, rest = F.coalesce("cut", F.lit(-2.0)), F.coalesce("rest", "left")
+    miss = F.abs(F.col("words") - rest)
+    closing = _planned(movable, cuts).where(((F.col("size") > F.col("left")) | (F.col("rank") > cut)) & (miss < rest))
+    closing = closing.groupBy("source").agg(F.min_by(F.struct("u", "words"), F.struct(miss, "rank")).alias("closing"))
+    moved = _planned(_planned(plan, cuts), saved(closing, "mix-closing"))
+    one = F.struct("gap", cut.alias("cut"), F.col("closing.u").alias("closing"))
+    left = F.coalesce("rest", F.abs("gap")) - F.coalesce("closing.words", F.lit(0))
+    closer = (F.abs(left) > MISS * F.col("target")) & (F.abs(left) < F.abs("gap"))
+    moved = moved.select(
+        *[c for c in plan.columns if c not in ("gap", "passes", "open")],
+        F.when(F.col("open"), F.signum("gap") * left).otherwise(F.col("gap")).alias("gap"),
+        F.when(F.col("open"), F.array_append("passes", one)).otherwise(F.col("passes")).alias("passes"),
+        (F.col("open") & closer).alias("open"),
     )
+    return saved(moved, "mix-plan")
+
+
+def mix(
+    docs: DataFrame,
+    weights: Sequence[float],
+    total_share: float = 1.5,
+    max_copies: float = 2.0,
+    seed: int = 17,
+) -> DataFrame:
+    """``docs`` with a column ``mix``: ``size, source_size, target, copies`` (longs, target double).
+
+    Needs the columns ``doc_id, text, source``; a column named ``mix`` is replaced.
+    A null source is a source of its own.  A null or empty text has size 0.  Equal
+    rows have equal ranks and are taken together, so reruns agree however the rows
+    are partitioned.  Passes over a source's documents go on until its words are
+    within ``MISS`` of the target or no document brings them closer.
+    """
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), 11)
+    u = ((bits + 0.5) / F.lit(float(2**53))).alias("u")
+    size = word_count(F.col("text")).alias("size")
+    light = docs.select("source", size, u).groupBy("source", "u", "size").agg(F.sum("size").alias("words"))
+    light = saved(light, "mix-sizes")
+    sizes = light.groupBy("source").agg(F.sum("words").alias("source_size"))
+    plan = targets(sizes, weights, total_share, max_copies)
+    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    plan = plan.withColumn("whole", F.floor(ratio)).withColumn("inclusion", ratio - F.floor(ratio))
+    plan = plan.withColumn("gap", F.col("target") - F.col("whole") * F.col("source_size"))
+    none = F.array().cast("array<struct<gap:double,cut:double,closing:double>>")
+    plan = saved(plan.withColumn("passes", none).withColumn("open", F.col("inclusion") > 0), "mix-plan")
+    while plan.where("open").head(1):
+        plan = _pass_over(light, plan)
     kept = [c for c in docs.columns if c != "mix"]
-    packed = docs.select("doc_id", "text", "source", F.struct(*kept).alias("__row"))
-    return planned(packed, plan).select("__row.*", facts.alias("mix"))
+    packed = _planned(docs.select("source", size, u, F.struct(*kept).alias("__row")), plan.drop("gap", "open"))
+    copies = F.col("whole") + _drawn(F.col("passes")).cast("long")
+    facts = F.struct("size", "source_size", "target", copies.alias("copies"))
+    # The row is unpacked last: its own columns may have the names that the draw reads.
+    return packed.select("__row", facts.alias("mix")).select("__row.*", "mix")
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:

@@ -74,6 +74,15 @@ def test_mix_reaches_targets(make_docs):
         assert abs(taken[s] - target[s]) <= 0.02 * target[s]
 
 
+def test_mix_reaches_targets_with_a_dominating_document(make_docs):
+    # In every source one document has a third of the words.
+    rows = [(100 * s + n, prose(100 * s + n, 5 + n % 10 if n else 450), f"s{s:02}") for s in range(12) for n in range(100)]
+    got = mixing.mix(make_docs(rows), (1,), total_share=0.6).groupBy("source")
+    got = got.agg(F.sum(F.col("mix.size") * F.col("mix.copies")).alias("taken"), F.first("mix.target").alias("target")).collect()
+    assert len(got) == 12
+    assert all(abs(r.taken - r.target) <= 0.01 * r.target for r in got)
+
+
 def test_components_of_a_long_path(spark):
     edges = [(n, n + 1) for n in range(40)] + [(100, 101), (101, 102)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
