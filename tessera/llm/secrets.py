@@ -24,8 +24,8 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-="
-#: Tokens that the models judge: 16 characters or more, with a letter and a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: Tokens that the models judge: 16 characters or more, with a letter.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}"
 RANDOM = "random"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{7,}"
 #: Labelled strings that each model learns from at most.

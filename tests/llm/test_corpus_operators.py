@@ -164,6 +164,19 @@ def test_secrets(make_docs):
     assert found[2].base == [] and all(not found[n].added for n in range(3, 40))
 
 
+def test_secrets_of_letters_alone(make_docs):
+    # Made-up keys of random letters, among made-up names that are as long.
+    rng = random.Random(4)
+    keys = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=20)) for _ in range(100)]
+    parts = "first second order table number name value reader writer identify ordinary option random matter".split()
+    names = [a + "_" * (n % 2) + b for n, (a, b) in enumerate(itertools.permutations(parts, 2))]
+    long_names = ["_".join(three) for three in itertools.permutations(parts[:7], 3)]
+    docs = make_docs([(1, " ".join(keys), "a"), (2, " ".join(long_names), "a"), (3, " ".join(names), "a")])
+    found = {r.doc_id: r.added for r in secrets.find(docs, secrets.train(docs.where("doc_id = 3"))).collect()}
+    assert len(found[1]) >= 98
+    assert not found[2] and not found[3]
+
+
 def test_fingerprints_follow_edits(spark):
     text = prose("a", 400, 5000)
     words = text.split()
