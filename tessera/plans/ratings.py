@@ -10,11 +10,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, StructField, StructType
 
 from tessera.functions.dates import utc_date
 from tessera.operators import ratings as R
-from tessera.sources.json import PROFILE_SCHEMA, parse_json_lines
+from tessera.sources.json import PROFILE_SCHEMA, inferred_schema, json_fields, parse_json_lines
 from tessera.sources.tables import read_table
 from tessera.storage import new_dir, path_exists
 
@@ -122,22 +122,30 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
     Copies of one event (same user, film and ``rated_at``) collapse to the
     earliest-ingested copy, in one partially aggregated pass; later copies are
     dropped.  An event whose counting copy is not a whole star from 1 to 5 goes
-    to the quarantine with its reason and the number of copies seen.
-    A delivery is merged with the events its days already hold before those
-    partitions are overwritten, so deliveries may come in any order, and one
-    that comes again leaves the table unchanged.
+    to the quarantine with its reason and the number of copies in this delivery.
+    A delivery is merged with what the table and the quarantine already hold of its
+    days before those partitions are overwritten.  So the table depends only on all
+    rows ever delivered, not on how they were cut into deliveries or in which order
+    those came.
     """
     columns = ["user_id", "item_id", "rating", "rated_at", "ingested_at"]
     ratings = ratings.select(*columns)
+    schema = StructType([*ratings.schema.fields, StructField("rated_day", DateType())])
+    days = ratings.select(utc_date("rated_at").alias("rated_day")).distinct()
+    seen = ratings.withColumn("copies", F.lit(1))
+    before = None
     if path_exists(spark, table_path):
-        schema = StructType([*ratings.schema.fields, StructField("rated_day", DateType())])
-        days = ratings.select(utc_date("rated_at").alias("rated_day")).distinct()
-        held = spark.read.schema(schema).parquet(table_path).join(days, "rated_day", "left_semi")
-        ratings = ratings.unionByName(held.select(*columns))
+        before = spark.read.schema(schema).parquet(table_path).join(days, "rated_day", "left_semi")
+        seen = seen.unionByName(before.select(*columns, F.lit(0).alias("copies")))
+    if path_exists(spark, quarantine_path):
+        # The run folders make a partition column that is not needed here.
+        aside = spark.read.schema(StructType([*ratings.schema.fields])).parquet(quarantine_path)
+        aside = aside.withColumn("rated_day", utc_date("rated_at")).join(days, "rated_day", "left_semi")
+        seen = seen.unionByName(aside.select(*columns, F.lit(0).alias("copies")))
     first = F.min(F.struct("ingested_at", "rating")).alias("m")
     events = (
-        ratings.groupBy("user_id", "item_id", "rated_at")
-        .agg(first, F.count(F.lit(1)).alias("copies"))
+        seen.groupBy("user_id", "item_id", "rated_at")
+        .agg(first, F.sum("copies").alias("copies"))
         .select(
             "user_id", "item_id", F.col("m.rating").alias("rating"), "rated_at",
             F.col("m.ingested_at").alias("ingested_at"), "copies",
@@ -150,6 +158,10 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
     clean = events.where(F.col("reason").isNull()).drop("reason", "copies").withColumn(
         "rated_day", utc_date("rated_at")
     )
+    # Days whose every event turned out invalid; the partition overwrite below leaves them alone.
+    emptied = [] if before is None else [
+        r["rated_day"] for r in before.select("rated_day").distinct().join(clean, "rated_day", "left_anti").collect()
+    ]
     # Range-partitioning on the rating time gives each task a contiguous span
     # of days, so it writes one file into each of a few day folders instead
     # of one file into every day; a day too large for one task is split.
@@ -160,11 +172,13 @@ def ingest(spark: SparkSession, ratings: DataFrame, table_path: str, quarantine_
         .partitionBy("rated_day")
         .parquet(table_path)
     )
+    for day in emptied:
+        spark.createDataFrame([], ratings.schema).write.mode("overwrite").parquet(f"{table_path}/rated_day={day}")
     # Each run sets its invalid events aside in a folder of its own.
-    events.where(F.col("reason").isNotNull()).write.parquet(f"{quarantine_path}/run={uuid.uuid4().hex[:12]}")
-    return spark.read.parquet(table_path).select(
-        "user_id", "item_id", "rating", "rated_at", "ingested_at", F.col("rated_day").cast("date")
+    events.where(F.col("reason").isNotNull() & (F.col("copies") > 0)).write.parquet(
+        f"{quarantine_path}/run={uuid.uuid4().hex[:12]}"
     )
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,20 +213,47 @@ def rating_user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- user profiles (JSON Lines) ---------------------------------------------
 
-def parsed_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(parsed, corrupt)`` profile lines of ``profiles_json``."""
-    lines = read_table(spark, data_dir, "profiles_json").select("line_id", "body")
-    parsed, corrupt = parse_json_lines(lines, "body", PROFILE_SCHEMA, ["line_id"])
+def profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "profiles_json").select("line_id", "body")
+
+
+def parsed_profiles(spark: SparkSession, data_dir: str, schema: StructType = PROFILE_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """``(parsed, corrupt)`` profile lines of ``profiles_json``, flat and in the columns' declared types.
+
+    A field that ``schema`` lacks is null.
+    """
+    parsed, corrupt = parse_json_lines(profile_lines(spark, data_dir), "body", schema, ["line_id"])
+    wanted = {f.name: f.dataType for f in PROFILE_SCHEMA.fields}
+    address = wanted.pop("address")
+    parts = {f.name: f.dataType for f in address.fields}
+
+    def column(name: str, to: DataType, at: DataType, parent: str = "") -> F.Column:
+        held = isinstance(at, StructType) and name in at.names
+        return (F.col(parent + name).try_cast(to) if held else F.lit(None).cast(to)).alias(name)
+
+    inner = schema["address"].dataType if "address" in schema.names else None
     flat = parsed.select(
-        "line_id", "user_id", "name", "age", "city", "signup", "tags",
-        F.col("address.zip").alias("zip"), F.col("address.street").alias("street"),
+        "line_id",
+        *[column(name, to, schema) for name, to in wanted.items()],
+        *[column(name, to, inner, "address.") for name, to in parts.items()],
     )
     return flat, corrupt
 
 
+def infer_profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path of the profile lines, with its type and how often it occurs and is null."""
+    return json_fields(profile_lines(spark, data_dir), "body")
+
+
 def read_profiles_json(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Every parsed profile line; corrupt lines go to a quarantine folder with their text."""
-    parsed, corrupt = parsed_profiles(spark, data_dir)
+    """Every parsed profile line, read with the schema that the lines themselves show.
+
+    Corrupt lines go to a quarantine folder with their text.
+    """
+    schema = inferred_schema(infer_profile_schema(spark, data_dir), PROFILE_SCHEMA.names)
+    # An array of mixed kinds has no type to cast from; the declared one reads its texts.
+    fields = [PROFILE_SCHEMA[f.name] if isinstance(PROFILE_SCHEMA[f.name].dataType, ArrayType) else f for f in schema.fields]
+    parsed, corrupt = parsed_profiles(spark, data_dir, StructType(fields))
     corrupt.write.parquet(quarantine_path or new_dir(spark, "profiles-quarantine"))
     return parsed
 

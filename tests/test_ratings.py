@@ -108,3 +108,19 @@ def test_two_deliveries_for_one_day_keep_both(spark, scratch):
             rows = [(user, 1, 4.0, morning if user == 1 else evening, evening)]
             table = plans.ingest(spark, spark.createDataFrame(rows, schema), f"{scratch}/t{n}", f"{scratch}/q{n}")
         assert sorted(r.user_id for r in table.collect()) == [1, 2]
+
+
+def test_ingest_does_not_depend_on_how_deliveries_are_cut(spark, scratch):
+    # Made-up events: an invalid first copy with a valid later one, an event valid alone, one on another day.
+    t = lambda day, hour: dt.datetime(2026, 3, day, hour)
+    rows = [
+        (1, 1, 9.0, t(1, 1), t(1, 2)), (1, 1, 4.0, t(1, 1), t(1, 3)),
+        (2, 1, 5.0, t(2, 1), t(2, 2)), (2, 1, None, t(2, 1), t(2, 1)),
+        (3, 1, 3.0, t(2, 5), t(2, 6)),
+    ]
+    schema = "user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp"
+    cuts = [[rows], [rows[:1], rows[1:2], rows[2:]], [rows[1:2], rows[:1], rows[2:3], rows[3:]], [[r] for r in rows[::-1]]]
+    for n, deliveries in enumerate(cuts):
+        for delivery in deliveries:
+            table = plans.ingest(spark, spark.createDataFrame(delivery, schema), f"{scratch}/cut{n}", f"{scratch}/aside{n}")
+        assert [(r.user_id, r.rating, str(r.rated_day)) for r in table.collect()] == [(3, 3.0, "2026-03-02")]
