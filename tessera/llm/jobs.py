@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_id, mixing, order_minhash, repeats, secrets, shard_table, simhash_groups, token_files, toxicity
+from tessera.llm import decontamination, language_id, mixing, order_minhash, packing, repeats, secrets, shard_table, simhash_groups, token_files, toxicity
 from tessera.sources.tables import read_table
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -57,6 +57,14 @@ def write_token_files(docs: DataFrame) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    tokenizer = token_files.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    pieces = packing.pack(packing.encode(docs, tokenizer, END_ID))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with whether it is toxic and the chain's probabilities."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
