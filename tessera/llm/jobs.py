@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_id, mixing, order_minhash, packing, repeats, secrets, shard_table, simhash_groups, token_files, toxicity
+from tessera.llm import collocations, decontamination, language_id, mixing, order_minhash, packing, repeats, secrets, shard_table, simhash_groups, token_files, toxicity
 from tessera.sources.tables import read_table
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -65,6 +65,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
 
 
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with whether it is toxic and the chain's probabilities."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
