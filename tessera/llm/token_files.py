@@ -12,9 +12,12 @@ documents it wants, and notices damage.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import BinaryIO
@@ -22,6 +25,7 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -35,10 +39,14 @@ from tessera.storage import new_dir
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
-#: Encoded words are remembered up to this many per Python worker (about 200 MB).
-CACHED_WORDS = 1_000_000
+#: Encoded words are remembered up to this many per Python worker (about 200 MB), and
+#: only words of at most so many characters: in unspaced text a "word" is a whole document.
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 #: Texts whose new words are encoded in one call.
 TOGETHER = 200
+#: Words of these characters look the same to every Unicode version and are composed
+#: already; ``<`` is left out because special tokens begin with it.
+PLAIN_WORD = re.compile(r"[!-;=-~\u00a1-\u012f\u0131-\u017e]+")
 #: Rows that a reading task returns at a time.
 READ_ROWS = 1_000
 
@@ -118,6 +126,47 @@ def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
+class PieceEncoder:
+    """Encodes plain words by the pieces that the tokenizer's split pattern cuts them into.
+
+    Names with different endings share pieces, and a bare model skips the normalizer and
+    the pattern, which cost more than the merges.
+    """
+
+    def __init__(self, definition: dict) -> None:
+        split, to_bytes = definition["pre_tokenizer"]["pretokenizers"]
+        self.cut = regex.compile(split["pattern"]["Regex"]).findall
+        self.lower = any(n["type"] == "Lowercase" for n in definition["normalizer"]["normalizers"])
+        self.model = Tokenizer.from_str(json.dumps(definition | {"normalizer": None, "pre_tokenizer": to_bytes, "added_tokens": []}))
+        self.known: dict[str, bytes] = {}
+
+    @classmethod
+    def of(cls, tokenizer: str) -> PieceEncoder | None:
+        """An encoder for this definition, or None if its parts are not those assumed here."""
+        definition = json.loads(tokenizer)
+        steps = (definition.get("normalizer") or {}).get("normalizers", [])
+        cuts = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        fits = (
+            all(n["type"] in ("NFC", "Lowercase") or (n["type"] == "Replace" and n["pattern"] == {"Regex": "\\s+"}) for n in steps)
+            and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+            and (cuts[0]["behavior"], cuts[0]["invert"], "Regex" in cuts[0]["pattern"]) == ("Removed", True, True)
+            and not cuts[1]["add_prefix_space"]
+            and not cuts[1]["use_regex"]
+            and definition.get("post_processor") is None
+        )
+        return cls(definition) if steps and fits else None
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        pieces = [self.cut(word.lower() if self.lower else word) for word in words]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        new = list(set().union(*pieces).difference(self.known))
+        for piece, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[piece] = array("I", found.ids).tobytes()
+        known = self.known
+        return [known[cut[0]] if len(cut) == 1 else b"".join([known[piece] for piece in cut]) for cut in pieces]
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
@@ -129,19 +178,30 @@ class WordEncoder:
         # Spark keeps the cores busy; a thread pool in each task would only contend for them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.pieces = PieceEncoder.of(tokenizer)
         self.known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, new: set[str]) -> None:
+        plain = [w for w in new if len(w) <= CACHED_LENGTH and PLAIN_WORD.fullmatch(w)] if self.pieces else []
+        if plain:
+            self.known.update(zip(plain, self.pieces.encode(plain), strict=True))
+        other = list(new.difference(plain))
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", found.ids).tobytes()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of every text, as little-endian 32-bit integers."""
         for at in range(0, len(texts), TOGETHER):
             group = [text.replace("\n", " ").split(" ") for text in texts[at : at + TOGETHER]]
             if len(self.known) > CACHED_WORDS:
                 self.known = {"": b""}
-            new = list(set().union(*group).difference(self.known))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+            new = set().union(*group).difference(self.known)
+            self._learn(new)
             for words in group:
                 yield b"".join([self.known[word] for word in words])
+            for word in new:
+                if len(word) > CACHED_LENGTH:
+                    del self.known[word]
 
 
 @lru_cache(maxsize=1)
