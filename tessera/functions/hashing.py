@@ -16,19 +16,23 @@ NUM_FEATURES = 500_000
 
 
 def term_counts(
-    df: DataFrame, tokens_col: str, keep: list[str], num_features: int = NUM_FEATURES
+    df: DataFrame, tokens_col: str, keep: list[str], num_features: int = NUM_FEATURES, count_rows: bool = False
 ) -> DataFrame:
     """One row per kept key and bucket: ``bucket int``, ``tf double``.
 
     Different tokens that share a bucket add up.  A row whose token array is
     empty yields one row with null ``bucket`` and ``tf`` so that later
-    per-document aggregations still see the document.
+    per-document aggregations still see the document.  With ``count_rows`` every
+    row has one more bucket, -1, so that a count by bucket also counts the rows.
     """
     hashed = HashingTF(
         inputCol=tokens_col, outputCol="_tf_vector", numFeatures=num_features
     ).transform(df.select(*keep, tokens_col))
     vector = F.unwrap_udt("_tf_vector")
-    pairs = F.arrays_zip(vector.indices.alias("bucket"), vector.values.alias("tf"))
+    buckets, counts = vector.indices, vector.values
+    if count_rows:
+        buckets, counts = F.array_append(buckets, F.lit(-1)), F.array_append(counts, F.lit(1.0))
+    pairs = F.arrays_zip(buckets.alias("bucket"), counts.alias("tf"))
     return hashed.select(*keep, F.explode_outer(pairs).alias("_pair")).select(
         *keep, F.col("_pair.bucket").alias("bucket"), F.col("_pair.tf").alias("tf")
     )

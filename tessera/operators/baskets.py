@@ -54,6 +54,21 @@ def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
 
 
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The itemsets of ``items, freq`` that no larger one with the same frequency contains.
+
+    An itemset is never rarer than a larger one, so comparing it with those of one more
+    item is enough.  Each itemset names its subsets of one item less, and they meet in
+    one join.  Every frequency can be rebuilt: it is the greatest among the closed
+    itemsets that contain the items.
+    """
+    without = F.transform("items", lambda _, i: F.concat(F.slice("items", F.lit(1), i), F.slice("items", i + 2, F.size("items"))))
+    larger = itemsets.select(F.explode(without).alias("items"), "freq").groupBy("items").agg(F.max("freq").alias("_larger"))
+    return itemsets.join(larger, "items", "left").where(
+        F.col("_larger").isNull() | (F.col("_larger") < F.col("freq"))
+    ).drop("_larger")
+
+
 def association_rules(model: FPGrowthModel) -> DataFrame:
     """One-consequent rules: ``antecedent, consequent, confidence, lift, support``."""
     return model.associationRules.select(

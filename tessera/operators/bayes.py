@@ -200,42 +200,75 @@ def fit(
     path: str | None = None,
     overwrite: bool = False,
 ) -> NaiveBayesText:
-    """Fit IDF and Naive Bayes on documents with ``keys…, category, tokens``.
+    """Fit IDF and Naive Bayes on documents with ``category, tokens``.
 
-    Each input row is one training document; repeated content counts again.
+    Each input row is one training document, whatever its ``keys``; repeated content counts again.
     The model's tables are written straight into the model folder ``path``
     (refused if it exists, unless ``overwrite``), or into a fresh folder below
     the shared folder, and the model is returned as loaded from there.  Only
     per-class totals (one row per class) reach the Spark driver.
     """
     spark = train_docs.sparkSession
+    folder, mode = _model_folder(spark, path, overwrite)
+    class_counts(train_docs, tokens_col, category_col, num_features).write.mode(mode).parquet(f"{folder}/class_buckets")
+    return _from_counts(spark, folder, mode, num_features, float(smoothing))
+
+
+def refit(
+    spark: SparkSession,
+    current: str,
+    more_docs: DataFrame,
+    tokens_col: str = "tokens",
+    category_col: str = "category",
+    path: str | None = None,
+    overwrite: bool = False,
+) -> NaiveBayesText:
+    """The model fitted on all documents of the saved model ``current`` and on ``more_docs``.
+
+    The earlier documents are not read again: their saved counts and those of the new
+    ones add up.  The result equals a fit on all of them together, with the settings of
+    ``current``, whose folder stays as it is.
+    """
+    old = NaiveBayesText.load(spark, current)
+    folder, mode = _model_folder(spark, path, overwrite)
+    if folder == current:
+        raise ValueError("a refreshed model needs a folder of its own")
+    new = class_counts(more_docs, tokens_col, category_col, old.num_features)
+    both = spark.read.parquet(f"{current}/class_buckets").unionByName(new).groupBy("category", "bucket")
+    both.agg(F.sum("tf_sum").alias("tf_sum"), F.sum("n_docs").alias("n_docs")).write.mode(mode).parquet(f"{folder}/class_buckets")
+    return _from_counts(spark, folder, mode, old.num_features, old.smoothing)
+
+
+def _model_folder(spark: SparkSession, path: str | None, overwrite: bool) -> tuple[str, str]:
+    """The folder that a new model is written to, and the writers' mode."""
     if path is not None and path_exists(spark, path) and not overwrite:
         raise FileExistsError(f"model folder already exists: {path}")
-    folder = path or new_dir(spark, "naive-bayes")
-    mode = "overwrite" if overwrite else "errorifexists"
+    return path or new_dir(spark, "naive-bayes"), "overwrite" if overwrite else "errorifexists"
+
+
+def class_counts(docs: DataFrame, tokens_col: str, category_col: str, num_features: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """``by…, category, bucket, tf_sum, n_docs``: all that a fit needs to know of its documents.
+
+    Bucket -1 counts the documents themselves.  IDF and the class weight sums follow
+    from this table alone, since S[c, j] = idf[j] * sum of tf, and the sums of whole
+    counts are exact in any order.  It has at most one row per class and bucket, so later
+    steps never go back to the corpus.
+    """
+    docs = docs.select(*by, F.col(category_col).alias("category"), tokens_col)
+    rows = term_counts(docs, tokens_col, [*by, "category"], num_features, count_rows=True)
+    return rows.groupBy(*by, "category", "bucket").agg(F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("n_docs"))
+
 
-    docs = train_docs.select(*keys, F.col(category_col).alias("category"), tokens_col)
-    class_rows = docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_lines")).collect()
-    if not class_rows:
+def _from_counts(spark: SparkSession, folder: str, mode: str, num_features: int, lam: float) -> NaiveBayesText:
+    """Fit on the counts that ``folder`` holds, and write the model beside them."""
+    counted = spark.read.parquet(f"{folder}/class_buckets")
+    counts = {r["category"]: int(r["n_docs"]) for r in counted.where("bucket = -1").collect()}
+    if not counts:
         raise ValueError("no training documents")
-    counts = {r["category"]: int(r["n_lines"]) for r in class_rows}
     categories = sorted(counts)
     n_train = sum(counts.values())
     k_classes = len(categories)
-
-    tf_rows = term_counts(docs, tokens_col, [*keys, "category"], num_features).where(
-        F.col("bucket").isNotNull()
-    )
-    # One pass over the corpus: per class and bucket, the summed counts and
-    # the number of documents using the bucket.  IDF and the class weight
-    # sums follow from this table alone, since S[c, j] = idf[j] * sum of tf,
-    # and the sums of whole counts are exact in any order.  It is small (at
-    # most one row per class and bucket) and is written to the model folder,
-    # so later steps never go back to the corpus.
-    tf_rows.groupBy("category", "bucket").agg(
-        F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("n_docs")
-    ).write.mode(mode).parquet(f"{folder}/class_buckets")
-    per_class_tf = spark.read.parquet(f"{folder}/class_buckets")
+    per_class_tf = counted.where("bucket >= 0")
     per_class_tf.groupBy("bucket").agg(F.sum("n_docs").alias("df")).withColumn(
         "idf", F.log((F.lit(n_train) + 1.0) / (F.col("df") + 1.0))
     ).write.mode(mode).parquet(f"{folder}/idf")
@@ -252,7 +285,6 @@ def fit(
     exact = F.sum(F.col("s").cast("decimal(38,18)")).alias("tot")
     totals = {r["category"]: float(r["tot"]) for r in per_class.groupBy("category").agg(exact).collect()}
 
-    lam = float(smoothing)
     log_priors = [math.log((counts[c] + lam) / (n_train + k_classes * lam)) for c in categories]
     log_defaults = [math.log(lam / (totals.get(c, 0.0) + num_features * lam)) for c in categories]
 
@@ -274,6 +306,86 @@ def fit(
     return NaiveBayesText.load(spark, folder)
 
 
+def cross_scores(
+    docs: DataFrame,
+    keys: list[str],
+    fold_col: str,
+    smoothings: list[float],
+    tokens_col: str = "tokens",
+    category_col: str = "category",
+    num_features: int = NUM_FEATURES,
+) -> tuple[DataFrame, list[str]]:
+    """Score every document with models that were fitted without its fold.
+
+    One pass counts each fold.  The model for a fold is the total of all counts less the
+    fold's own, so no fold is counted twice, and one more pass scores all documents for
+    all ``smoothings``.  IDF, classes and priors come from the other folds alone.
+
+    Returns ``(scored, categories)``; ``scored`` has ``keys…, category`` and ``scores``,
+    for each smoothing one log score per category, null where the other folds lack it.
+    Only one number per fold, class and smoothing reaches the Spark driver.
+    """
+    spark = docs.sparkSession
+    folder = new_dir(spark, "naive-bayes-folds")
+    docs = docs.select(*keys, F.col(fold_col).alias("fold"), F.col(category_col).alias("category"), tokens_col)
+    class_counts(docs, tokens_col, "category", num_features, by=("fold",)).write.parquet(f"{folder}/class_buckets")
+    counted = spark.read.parquet(f"{folder}/class_buckets")
+    lines = {(r["fold"], r["category"]): int(r["n_docs"]) for r in counted.where("bucket = -1").collect()}
+    folds, categories = sorted({f for f, _ in lines}), sorted({c for _, c in lines})
+    others = {(f, c): sum(n for (g, d), n in lines.items() if g != f and d == c) for f in folds for c in categories}
+    n_train = {f: sum(others[f, c] for c in categories) for f in folds}
+
+    # Per bucket, class and fold: the counts of all other folds.
+    fold_list = F.array(*[F.lit(f) for f in folds])
+    own = F.map_from_entries(F.collect_list(F.struct("fold", F.struct("tf_sum", "n_docs")))).alias("own")
+    every = counted.where("bucket >= 0").groupBy("category", "bucket").agg(own, F.sum("tf_sum").alias("tf"), F.sum("n_docs").alias("df"))
+    less = lambda total, name: total - F.coalesce(F.col("own")[F.col("fold")][name], F.lit(0))
+    label = (F.array_position(F.array(*[F.lit(c) for c in categories]), F.col("category")) - 1).cast("int")
+    rest = every.withColumn("fold", F.explode(fold_list)).select(
+        "fold", "bucket", label.alias("label"), less(F.col("tf"), "tf_sum").alias("tf"), less(F.col("df"), "n_docs").alias("df")
+    ).where("df > 0")
+    n_docs = F.create_map(*[F.lit(x) for f in folds for x in (f, float(n_train[f]))])[F.col("fold")] if folds else F.lit(0.0)
+    classes = F.sequence(F.lit(0), F.lit(len(categories) - 1))
+    tf_of = F.map_from_entries(F.collect_list(F.struct("label", "tf")))
+    sums = rest.groupBy("fold", "bucket").agg(F.log((n_docs + 1.0) / (F.sum("df") + 1.0)).alias("idf"), tf_of.alias("tf"))
+    sums = sums.select(
+        "fold", "bucket", "idf", F.transform(classes, lambda k: F.coalesce(F.col("tf")[k], F.lit(0.0)) * F.col("idf")).alias("s")
+    )
+    sums.write.parquet(f"{folder}/sums")
+    sums = spark.read.parquet(f"{folder}/sums")
+    exact = sums.select("fold", F.posexplode("s").alias("label", "s")).groupBy("fold", "label").agg(F.sum(F.col("s").cast("decimal(38,18)")).alias("tot"))
+    totals = {(r["fold"], categories[r["label"]]): float(r["tot"]) for r in exact.collect()}
+
+    def constants(fold) -> tuple[list[float | None], list[float]]:
+        """Log priors and default weights by smoothing and class."""
+        seen = sum(others[fold, c] > 0 for c in categories)
+        prior = lambda c, lam: math.log((others[fold, c] + lam) / (n_train[fold] + seen * lam)) if others[fold, c] else None
+        default = lambda c, lam: math.log(lam / (totals.get((fold, c), 0.0) + num_features * lam))
+        return [prior(c, lam) for lam in smoothings for c in categories], [default(c, lam) for lam in smoothings for c in categories]
+
+    fixed = spark.createDataFrame(
+        [(f, *constants(f), math.log(n_train[f] + 1.0)) for f in folds],
+        f"fold {docs.schema['fold'].dataType.simpleString()}, priors array<double>, defaults array<double>, unseen double",
+    )
+    deltas = F.flatten(F.array(*[F.transform("s", lambda s: F.log1p(s / lam)) for lam in smoothings]))
+    weights = sums.select("fold", "bucket", "idf", deltas.alias("deltas"))
+    if num_features * len(folds) * (len(smoothings) * len(categories) + 3) * 8 <= BROADCAST_BYTES:
+        weights = F.broadcast(weights)
+    rows = term_counts(docs, tokens_col, [*keys, "fold", "category"], num_features)
+    weight = F.col("tf") * F.coalesce("idf", "unseen")
+    weighted = rows.join(weights, ["fold", "bucket"], "left").join(F.broadcast(fixed.select("fold", "unseen")), "fold").withColumn("weight", weight)
+    n_scores = len(smoothings) * len(categories)
+    per_doc = weighted.groupBy(*keys, "fold", "category").agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_sx"),
+        *[F.coalesce(F.sum(F.col("weight") * F.get("deltas", F.lit(i))), F.lit(0.0)).alias(f"_d{i}") for i in range(n_scores)],
+    )
+    score = lambda i: F.get("priors", F.lit(i)) + F.get("defaults", F.lit(i)) * F.col("_sx") + F.col(f"_d{i}")
+    k = len(categories)
+    by_smoothing = F.array(*[F.array(*[score(n * k + i) for i in range(k)]) for n in range(len(smoothings))])
+    scored = per_doc.join(F.broadcast(fixed.drop("unseen")), "fold").select(*keys, "category", by_smoothing.alias("scores"))
+    return scored, categories
+
+
 def _write_meta(spark, path, mode, num_features, smoothing, n_train, categories, log_priors, log_defaults) -> None:
     meta = {
         "format": "tessera-naive-bayes-text/1",

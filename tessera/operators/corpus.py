@@ -65,17 +65,20 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return parse_labeled_lines(lines).where("valid").drop("valid")
 
 
+def hash_number(id_col: str | Column, seed: int = SPLIT_SEED) -> Column:
+    """A seeded whole number from an id: the first 8 hex digits of the MD5 of ``'<seed>:<id>'``."""
+    column = F.col(id_col) if isinstance(id_col, str) else id_col
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), column.cast("string")))
+    return F.conv(F.substr(digest, F.lit(1), F.lit(8)), 16, 10).cast("bigint")
+
+
 def split_label(id_col: str | Column, seed: int = SPLIT_SEED, test_from: int = 90) -> Column:
     """'test' or 'train' from a seeded hash of an id.
 
-    The MD5 of ``'<seed>:<id>'``; its first 8 hex digits as an unsigned
-    integer; 'test' when that integer modulo 100 is at least ``test_from``.
+    'test' when :func:`hash_number` modulo 100 is at least ``test_from``.
     The split depends only on the id and the seed, never on partitioning.
     """
-    column = F.col(id_col) if isinstance(id_col, str) else id_col
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), column.cast("string")))
-    value = F.conv(F.substr(digest, F.lit(1), F.lit(8)), 16, 10).cast("bigint")
-    return F.when(value % 100 >= test_from, F.lit("test")).otherwise(F.lit("train"))
+    return F.when(hash_number(id_col, seed) % 100 >= test_from, F.lit("test")).otherwise(F.lit("train"))
 
 
 def with_split(df: DataFrame, id_col: str = "line_id", seed: int = SPLIT_SEED, test_from: int = 90) -> DataFrame:

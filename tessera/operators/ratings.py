@@ -189,18 +189,17 @@ def popularity_top(ratings: DataFrame, k: int = 100) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(order)).select("rank", "item_id", "approx_count")
 
 
-def cooccurring_pairs(latest: DataFrame, min_users: int = 20, chunk: int = 256) -> DataFrame:
-    """Pairs of films rated by at least ``min_users`` common users.
+def _user_pairs(rated: DataFrame, min_users: int, chunk: int, value: str | None = None) -> DataFrame:
+    """``item_a, item_b`` for every user who rated both films, with the product of their ``value``.
 
-    Films with fewer than ``min_users`` raters cannot be in such a pair and
-    are dropped first.  Pairs are then formed per user by a self-join whose
+    Films with fewer than ``min_users`` raters cannot be in a pair of that many common
+    users and are dropped first.  Pairs are then formed per user by a self-join whose
     key is the user plus a pair of chunk numbers: a user with ``d`` films has
     their films hashed into ``ceil(d / chunk)`` chunks, and each pair of
     chunks is its own join key.  A heavy rater is thereby spread over many
-    tasks, each producing at most about ``chunk²`` pairs, and counts are
-    combined on the map side before the shuffle by pair.
+    tasks, each producing at most about ``chunk²`` pairs.
     """
-    rated = latest.select("user_id", "item_id")
+    more = [value] if value else []
     popular = (
         rated.groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("_raters"))
@@ -214,31 +213,74 @@ def cooccurring_pairs(latest: DataFrame, min_users: int = 20, chunk: int = 256)
     ).withColumn("_c", F.pmod(F.xxhash64("item_id"), F.col("_chunks")).cast("int"))
     # Both sides of the self-join read this table; writing it once to the
     # shared folder keeps them from each re-running the deduplication.
-    spark = latest.sparkSession
+    spark = rated.sparkSession
     folder = new_dir(spark, "pair-input")
-    chunked.select("user_id", "item_id", "_chunks", "_c").write.parquet(folder)
+    chunked.select("user_id", "item_id", *more, "_chunks", "_c").write.parquet(folder)
     chunked = spark.read.parquet(folder)
     left = chunked.select(
         "user_id",
         F.col("_c").alias("_i"),
         F.explode(F.sequence(F.col("_c"), F.col("_chunks") - 1)).alias("_j"),
         F.col("item_id").alias("item_x"),
+        *[F.col(name).alias("_x") for name in more],
     )
     right = chunked.select(
         "user_id",
         F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_i"),
         F.col("_c").alias("_j"),
         F.col("item_id").alias("item_y"),
+        *[F.col(name).alias("_y") for name in more],
     )
     pairs = left.join(right, ["user_id", "_i", "_j"]).where(
         (F.col("_i") != F.col("_j")) | (F.col("item_x") < F.col("item_y"))
     )
+    return pairs.select(
+        F.least("item_x", "item_y").alias("item_a"),
+        F.greatest("item_x", "item_y").alias("item_b"),
+        *[(F.col("_x") * F.col("_y")).alias("product") for _ in more],
+    )
+
+
+def cooccurring_pairs(latest: DataFrame, min_users: int = 20, chunk: int = 256) -> DataFrame:
+    """Pairs of films rated by at least ``min_users`` common users.
+
+    Counts are combined on the map side before the shuffle by pair.
+    """
     return (
-        pairs.select(
-            F.least("item_x", "item_y").alias("item_a"),
-            F.greatest("item_x", "item_y").alias("item_b"),
-        )
+        _user_pairs(latest.select("user_id", "item_id"), min_users, chunk)
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("n_users"))
         .where(F.col("n_users") >= min_users)
     )
+
+
+def similar_films(latest: DataFrame, k: int = 10, min_users: int = 20, chunk: int = 256) -> DataFrame:
+    """Each film's ``k`` most alike films: ``item_id, rank, similar_id, similarity, n_users``.
+
+    Ratings are centred on the mean of all the user's ratings.  Two films' similarity is
+    the cosine of their centred ratings: products over common users, norms over all
+    raters of each film.  It is rounded to six decimals and computed once per pair, so it
+    is the same from either side.  Pairs with fewer than ``min_users`` common users, or
+    that are not alike, do not count; ties go to the smaller film id.
+    """
+    means = latest.groupBy("user_id").agg(F.avg("rating").alias("_mean"))
+    centred = latest.join(means, "user_id").select("user_id", "item_id", (F.col("rating") - F.col("_mean")).alias("value"))
+    norms = centred.groupBy("item_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    summed = _user_pairs(centred, min_users, chunk, "value").groupBy("item_a", "item_b").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("product").alias("product")
+    ).where((F.col("n_users") >= min_users) & (F.col("product") > 0))
+    cosine = F.round(F.try_divide("product", F.col("norm_a") * F.col("norm_b")), 6)
+    alike = (
+        summed.join(norms.select(F.col("item_id").alias("item_a"), F.col("norm").alias("norm_a")), "item_a")
+        .join(norms.select(F.col("item_id").alias("item_b"), F.col("norm").alias("norm_b")), "item_b")
+        .withColumn("similarity", cosine)
+        .where(F.col("similarity") > 0)
+    )
+    sides = F.array(F.struct(F.col("item_a").alias("of"), F.col("item_b").alias("to")), F.struct(F.col("item_b").alias("of"), F.col("item_a").alias("to")))
+    both = alike.select(F.explode(sides).alias("s"), "similarity", "n_users").select(
+        F.col("s.of").alias("item_id"), F.col("s.to").alias("similar_id"), "similarity", "n_users"
+    )
+    order = Window.partitionBy("item_id").orderBy(F.col("similarity").desc(), "similar_id")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "item_id", "rank", "similar_id", "similarity", "n_users"
+    )

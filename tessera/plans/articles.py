@@ -18,8 +18,9 @@ from tessera.functions import text as T
 from tessera.functions.dates import utc_date
 from tessera.operators import articles as A
 from tessera.operators import segment as S
-from tessera.operators.bayes import NaiveBayesText
-from tessera.plans.classifier import trained
+from tessera.operators.bayes import NaiveBayesText, refit
+from tessera.operators.corpus import parse_labeled_lines, with_split, with_tokens
+from tessera.plans.classifier import prepared_corpus, trained
 from tessera.sources.tables import read_table
 from tessera.storage import new_dir
 
@@ -252,6 +253,37 @@ def build_training_corpus(spark: SparkSession, data_dir: str, out_path: str | No
     return written
 
 
+def refresh_news_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Retrain the classifier with labeled crawled articles and compare it with the current model.
+
+    The refreshed model goes to its own folder; the current one stays.  One row per
+    model (``current``, ``refreshed``) and source of held-out lines (``corpus``, ``crawled``).
+    """
+    current = trained(spark, data_dir).model_path
+    crawled = parse_labeled_lines(build_training_corpus(spark, data_dir), id_col="newsid").where("valid")
+    crawled = with_tokens(with_split(crawled, "newsid")).select("category", "tokens", "split")
+    written = new_dir(spark, "crawled-lines")
+    crawled.write.parquet(written)
+    crawled = spark.read.parquet(written)
+    refreshed = refit(spark, current, crawled.where("split = 'train'"), path=path)
+    held_out = prepared_corpus(spark, data_dir).select(F.lit("corpus").alias("source"), "category", "tokens", "split").unionByName(
+        crawled.withColumn("source", F.lit("crawled"))
+    ).where("split = 'test'").withColumn("line", F.monotonically_increasing_id())
+    held_out.write.parquet(f"{written}-held-out")
+    held_out = spark.read.parquet(f"{written}-held-out")
+    sources = spark.createDataFrame([("corpus",), ("crawled",)], "source string")
+    results = []
+    for name, model in (("current", NaiveBayesText.load(spark, current)), ("refreshed", refreshed)):
+        predicted = model.predict(held_out, ["line", "source", "category"]).groupBy("source").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("category") == F.col("prediction")).alias("correct")
+        )
+        results.append(sources.join(predicted, "source", "left").select(
+            F.lit(name).alias("model"), "source", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("correct", F.lit(0)).alias("correct"),
+            F.try_divide("correct", "n").alias("accuracy"),
+        ))
+    return results[0].unionByName(results[1])
+
+
 # -- reference SQL (DuckDB, tables registered as views by name) -------------
 
 STRIP_TAGS_SQL = r"""

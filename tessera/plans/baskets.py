@@ -44,6 +44,11 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.frequent_itemsets(fitted(spark, data_dir, MIN_SUPPORT, MIN_CONFIDENCE))
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent itemsets that no larger itemset explains."""
+    return B.closed_itemsets(frequent_itemsets(spark, data_dir))
+
+
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-consequent rules of the 2% itemsets with confidence at least 0.15."""
     return B.association_rules(fitted(spark, data_dir, MIN_SUPPORT, MIN_CONFIDENCE))

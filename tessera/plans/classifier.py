@@ -323,6 +323,45 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.predict(held_out, ["line_id"])
 
 
+def tune_news_classifier(
+    spark: SparkSession, data_dir: str, smoothings: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0), n_folds: int = 5
+) -> DataFrame:
+    """Held-out accuracy of every smoothing by cross-validation on the training lines.
+
+    ``best`` marks the smoothing with the most correct lines, the smaller one on ties.
+    """
+    train = prepared_corpus(spark, data_dir).where(F.col("split") == "train")
+    folded = train.withColumn("fold", corpus.hash_number("line_id") % n_folds)
+    scored, categories = bayes.cross_scores(folded, ["line_id"], "fold", list(smoothings))
+    names = F.array(*[F.lit(c) for c in categories]).cast("array<string>")
+    right = lambda scores: F.coalesce(F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int")) == F.col("category"), F.lit(False))
+    counts = scored.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(right(F.col("scores")[i])).alias(f"c{i}") for i in range(len(smoothings))])
+    each = F.array(*[F.struct(F.lit(lam).alias("smoothing"), F.col(f"c{i}").alias("correct")) for i, lam in enumerate(smoothings)])
+    # Most correct first, then the smaller smoothing.
+    best = F.array_max(F.transform("each", lambda e: F.struct(e["correct"], -e["smoothing"])))
+    rows = counts.select("n", each.alias("each")).select("n", best.alias("best"), F.explode("each").alias("e"))
+    return rows.select(
+        "e.smoothing", "n", "e.correct", F.try_divide("e.correct", "n").alias("accuracy"), (-F.col("best.col2") == F.col("e.smoothing")).alias("best")
+    )
+
+
+def audit_corpus_labels(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Corpus lines whose category is disputed by a classifier that never saw their text.
+
+    ``margin`` tells by how much the predicted category outscores the line's own.
+    """
+    docs = prepared_corpus(spark, data_dir).withColumn("fold", corpus.hash_number("text") % n_folds)
+    scored, categories = bayes.cross_scores(docs, ["line_id"], "fold", [bayes.SMOOTHING])
+    names = F.array(*[F.lit(c) for c in categories]).cast("array<string>")
+    scores = scored.select("line_id", "category", F.get("scores", F.lit(0)).alias("scores"))
+    best = F.array_max("scores")
+    own = F.get("scores", F.array_position(names, F.col("category")).cast("int") - 1)
+    prediction = F.element_at(names, F.array_position("scores", best).cast("int"))
+    return scores.where(best.isNotNull()).select("line_id", "category", prediction.alias("prediction"), (best - own).alias("margin")).where(
+        F.col("prediction") != F.col("category")
+    )
+
+
 def sink_labeled_text(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write valid lines back as ``category,token token`` text; return what was written.
 

@@ -101,6 +101,11 @@ def item_cooccurrence_pairs(spark: SparkSession, data_dir: str, min_users: int =
     return R.cooccurring_pairs(latest(spark, data_dir), min_users)
 
 
+def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every film, the ten films most alike in how the same users rated them."""
+    return R.similar_films(latest(spark, data_dir))
+
+
 def approx_distinct_raters_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per film over all rating rows."""
     return R.approx_distinct_raters(raw_ratings(spark, data_dir))

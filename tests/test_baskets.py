@@ -84,3 +84,15 @@ def test_pairs_in_basket(spark):
     df = spark.createDataFrame([(["b", "a", "c"],), ([],), (["x"],)], "items array<string>")
     got = [sorted((p.item_a, p.item_b) for p in r[0]) for r in df.select(B.pairs_in_basket(F.col("items"))).collect()]
     assert got == [[("a", "b"), ("a", "c"), ("b", "c")], [], []]
+
+
+def test_closed_itemsets_keep_every_frequency(spark):
+    # Made-up baskets in which some items only come together; '01' and '1' differ.
+    lines = ["1 2 3", "1 2 3", "1 2", "01 4", "01 4", "4", "1 2 3 4"]
+    parsed = B.parse_baskets(spark.createDataFrame(list(enumerate(lines)), "basket_id long, items string"))
+    itemsets = B.frequent_itemsets(B.fit_fpgrowth(parsed, 0.1, 0.5))
+    every = {tuple(r["items"]): r["freq"] for r in itemsets.collect()}
+    closed = {tuple(r["items"]): r["freq"] for r in B.closed_itemsets(itemsets).collect()}
+    assert closed == {s: f for s, f in every.items() if not any(set(s) < set(t) and f == g for t, g in every.items())}
+    assert len(closed) < len(every)
+    assert all(f == max(g for t, g in closed.items() if set(s) <= set(t)) for s, f in every.items())

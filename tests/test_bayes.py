@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, StringIndexer
+from pyspark.sql import functions as F
 
 from tessera.operators import bayes
 from tessera.operators.corpus import with_tokens
@@ -113,3 +114,38 @@ def test_more_than_a_thousand_classes(spark):
     rows = spark.range(1001).selectExpr("id", "cast(id as string) as category", "array(concat('w', id)) as tokens")
     model = bayes.fit(rows, ["id"], num_features=1 << 20)
     assert len(model.categories) == 1001 and model.weights.count() > 900
+
+
+# Made-up labeled lines; class "c" occurs in one fold only.
+FOLDED = [
+    (i, "c" if i in (3, 8) else "ab"[i * 7 % 5 % 2], " ".join("uvwxyz"[(i * k + k) % 6] for k in range(1, 3 + i % 4)) + (" " if i % 9 == 0 else ""))
+    for i in range(40)
+]
+
+
+def test_cross_scores_equal_separate_fits(spark):
+    rows = docs(spark, FOLDED).withColumn("fold", F.col("doc") % 5)
+    scored, categories = bayes.cross_scores(rows, ["doc"], "fold", [0.1, 1.0])
+    got = {r.doc: r.scores for r in scored.collect()}
+    assert sorted(got) == list(range(40)) and categories == ["a", "b", "c"]
+    for fold in range(5):
+        for n, smoothing in enumerate((0.1, 1.0)):
+            model = bayes.fit(rows.where(F.col("fold") != fold), ["doc"], smoothing=smoothing)
+            want = {r.doc: dict(zip(model.categories, r.scores)) for r in model.scores(rows.where(F.col("fold") == fold), ["doc"]).collect()}
+            for doc, scores in want.items():
+                for category, score in zip(categories, got[doc][n]):
+                    assert score == (pytest.approx(scores[category], rel=1e-9) if category in scores else None)
+
+
+def test_refit_equals_a_fit_on_all_documents(spark, scratch):
+    rows = docs(spark, FOLDED)
+    old = rows.where("doc < 25 and category <> 'c'")
+    bayes.fit(old, ["doc"], path=f"{scratch}/old")
+    before = sorted(map(str, spark.read.parquet(f"{scratch}/old/weights").collect()))
+    together = bayes.fit(old.unionByName(rows.where("doc >= 25 or category = 'c'")), ["doc"])
+    refreshed = bayes.refit(spark, f"{scratch}/old", rows.where("doc >= 25 or category = 'c'"), path=f"{scratch}/new")
+    assert (refreshed.categories, refreshed.log_priors, refreshed.log_defaults) == (together.categories, together.log_priors, together.log_defaults)
+    assert sorted(map(str, refreshed.weights.collect())) == sorted(map(str, together.weights.collect()))
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/old/weights").collect())) == before
+    with pytest.raises(FileExistsError):
+        bayes.refit(spark, f"{scratch}/old", rows, path=f"{scratch}/old")

@@ -124,3 +124,30 @@ def test_ingest_does_not_depend_on_how_deliveries_are_cut(spark, scratch):
         for delivery in deliveries:
             table = plans.ingest(spark, spark.createDataFrame(delivery, schema), f"{scratch}/cut{n}", f"{scratch}/aside{n}")
         assert [(r.user_id, r.rating, str(r.rated_day)) for r in table.collect()] == [(3, 3.0, "2026-03-02")]
+
+
+def test_similar_films_equal_brute_force(spark):
+    # Made-up ratings with one heavy rater, a film that everyone rates alike and equal films.
+    rng = random.Random(8)
+    stars = {(u, i): float(rng.randint(1, 5)) for u in range(60) for i in rng.sample(range(14), 14 if u == 0 else 6)}
+    stars |= {(u, 20): stars[u, 3] for u in range(60) if (u, 3) in stars} | {(u, 21): 3.0 for u in range(500, 530)}
+    df = spark.createDataFrame([(u, i, r) for (u, i), r in stars.items()], "user_id long, item_id long, rating double")
+    by_user, by_film = defaultdict(list), defaultdict(dict)
+    for (u, _), r in stars.items():
+        by_user[u].append(r)
+    for (u, i), r in stars.items():
+        by_film[i][u] = r - sum(by_user[u]) / len(by_user[u])
+    norm = {i: sum(v * v for v in held.values()) ** 0.5 for i, held in by_film.items()}
+    want = {}
+    for i in by_film:
+        pairs = []
+        for j in by_film:
+            common = by_film[i].keys() & by_film[j].keys()
+            if i != j and len(common) >= 10 and norm[i] * norm[j]:
+                value = round(sum(by_film[i][u] * by_film[j][u] for u in common) / (norm[i] * norm[j]), 6)
+                if value > 0:
+                    pairs.append((-value, j, len(common)))
+        want |= {(i, n + 1): (j, -v, c) for n, (v, j, c) in enumerate(sorted(pairs)[:3])}
+    for chunk in (256, 4):
+        rows = R.similar_films(df, k=3, min_users=10, chunk=chunk).collect()
+        assert {(r.item_id, r["rank"]): (r.similar_id, r.similarity, r.n_users) for r in rows} == want
