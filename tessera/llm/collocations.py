@@ -36,6 +36,8 @@ KNOWN_WORDS = 1_000_000
 #: Rounds in which neighbouring paths are joined; longer paths stay in several rows.
 ROUNDS = 4
 BROADCAST_ROWS = 1_000_000
+#: Groups in which a language's phrases are ranked first.
+HEATS = 16
 
 COUNTED = "kind string, lang string, a long, b long, c long, n long, word binary"
 
@@ -271,8 +273,12 @@ def collocations(docs: DataFrame, min_count: int = 10, inside: float = 0.5, top:
         return F.struct(F.concat_ws(" ", w(i)["word"], w(i + 1)["word"]).alias("phrase"), p["n"].alias("a"), best.alias("cut"), (mine & ~covered).alias("kept"))
 
     found = paths.select("lang", F.explode(F.concat(F.transform("edges", of_three), F.transform("pairs", of_two))).alias("p")).where("p.kept")
-    order = Window.partitionBy("lang").orderBy(F.col("p.cut.score").desc(), F.col("p.a").desc(), "p.phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = (F.col("p.cut.score").desc(), F.col("p.a").desc(), F.col("p.phrase"))
+    # The best of each of a fixed number of heats meet in the final, so its size does not grow with the corpus.
+    heat = Window.partitionBy("lang", "heat").orderBy(*order)
+    found = found.withColumn("heat", F.pmod(F.xxhash64("p.phrase"), F.lit(HEATS)))
+    found = found.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= top)
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "p.phrase", "p.a", "p.cut.l", "p.cut.r", "n", F.col("p.cut.score").alias("score")
     )
