@@ -151,3 +151,27 @@ def uncrawled(stubs: DataFrame, articles: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("site")).alias("sites"),
         F.min(published).alias("first_published"),
     )
+
+
+def history(articles: DataFrame, content: tuple[str, ...] = ("site", "url", "title", "text", "category")) -> DataFrame:
+    """The versions of every article: runs of consecutive crawls with the same ``content``.
+
+    Rows equal in ``newsid`` and ``crawled_at`` are copies and count once.  Null equals
+    only null, and a return to earlier content is a new version.  Returns ``newsid,
+    version``, the content, ``valid_from``, ``valid_to`` (null for the last version),
+    ``n_crawls`` and ``changed``, the sorted names of the columns that differ from the
+    version before.
+    """
+    crawls = articles.groupBy("newsid", "crawled_at").agg(F.min(F.struct(*content)).alias("now"))
+    by_time = Window.partitionBy("newsid").orderBy("crawled_at")
+    crawls = crawls.withColumn("before", F.lag("now").over(by_time))
+    differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(content)]
+    changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    starts = crawls.withColumn("changed", changed).withColumn("first", F.col("before").isNull() | (F.size("changed") > 0))
+    numbered = starts.withColumn("version", F.count_if("first").over(by_time).cast("int"))
+    versions = numbered.groupBy("newsid", "version").agg(
+        F.min_by("now", "crawled_at").alias("now"), F.min("crawled_at").alias("valid_from"),
+        F.count(F.lit(1)).alias("n_crawls"), F.min_by("changed", "crawled_at").alias("changed"),
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("newsid").orderBy("version"))
+    return versions.withColumn("valid_to", until).select("newsid", "version", "now.*", "valid_from", "valid_to", "n_crawls", "changed")

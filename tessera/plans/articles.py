@@ -19,6 +19,7 @@ from tessera.functions.dates import utc_date
 from tessera.operators import articles as A
 from tessera.operators import segment as S
 from tessera.operators.bayes import NaiveBayesText, refit
+from tessera.operators.best_path import add_best_words, new_words
 from tessera.operators.corpus import parse_labeled_lines, with_split, with_tokens
 from tessera.plans.classifier import prepared_corpus, trained
 from tessera.sources.tables import read_table
@@ -253,6 +254,23 @@ def build_training_corpus(spark: SparkSession, data_dir: str, out_path: str | No
     return written
 
 
+def segment_best_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest dictionary words of every stored article text."""
+    rows = news_articles(spark, data_dir).select("newsid", "crawled_at", "text")
+    return add_best_words(rows, "text", "words", normalized_lexicon(spark, data_dir)).drop("text")
+
+
+def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Han words that the latest article texts use and the dictionary lacks."""
+    latest = A.latest_crawls(news_articles(spark, data_dir), ["newsid", "text", "crawled_at"])
+    return new_words(latest, "text", normalized_lexicon(spark, data_dir))
+
+
+def article_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every article, with the time it was seen and what had changed."""
+    return A.history(news_articles(spark, data_dir))
+
+
 def refresh_news_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Retrain the classifier with labeled crawled articles and compare it with the current model.
 
