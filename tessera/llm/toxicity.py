@@ -21,8 +21,8 @@ from tessera.llm.common import saved
 
 #: Labelled documents that a fit uses at most.
 TRAINING_ROWS = 20_000
-#: Words that a model looks at: those whose documents' labels differ most from chance.
-WORDS = 1_000
+#: A model looks at words whose documents' labels differ from chance by so many deviations.
+DEVIATIONS = 3.0
 FOLDS = 3
 PENALTY = 0.001
 
@@ -33,7 +33,11 @@ def _tokens(text: Column) -> Column:
 
 
 def _telling_words(table: DataFrame, categories: int) -> list[str]:
-    """Up to ``WORDS`` words by how far their documents' labels are from the average, in deviations."""
+    """Words whose documents' labels are at least ``DEVIATIONS`` from the average in any category.
+
+    Their number is bounded by the training documents' words.  A telling word stays one
+    as labels are added, whatever other words these bring.
+    """
     labels = [f"__y{n}" for n in range(categories)]
     means = table.agg(*[F.avg(y).alias(y) for y in labels]).first()
     counts = table.select(F.explode("__tokens").alias("word"), *labels).where("word <> ''").groupBy("word")
@@ -42,8 +46,8 @@ def _telling_words(table: DataFrame, categories: int) -> list[str]:
         F.abs(F.col(y) - F.col("docs") * means[y]) / F.sqrt(F.col("docs") * F.lit(means[y] * (1 - means[y]) + 1e-9))
         for y in labels
     ]
-    ranked = counts.where("docs > 1").orderBy(F.greatest(*far, F.lit(0.0)).desc(), "word").limit(WORDS)
-    return [row.word for row in ranked.select("word").collect()] or [""]
+    telling = counts.where((F.col("docs") > 1) & (F.greatest(*far, F.lit(0.0)) >= DEVIATIONS)).orderBy("word")
+    return [row.word for row in telling.select("word").collect()] or [""]
 
 
 def _assemble(df: DataFrame, earlier: Sequence[str]) -> DataFrame:
