@@ -6,6 +6,9 @@ a SimHash fingerprint.  Fingerprints within the radius agree in at least one blo
 bits, because there are more blocks than differing bits, so joining on blocks finds
 every item of that size within the radius.  The exact similarity of the two weighted
 shingle sets (a shingle weighs as often as it occurs) decides.
+
+Scripts written without spaces count a word per character.  Items of three or four words
+are too short for such shingles: they match where all their words follow each other.
 """
 
 from __future__ import annotations
@@ -16,6 +19,11 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bind, broadcast_within, saved
 
 SHINGLE = 5
+#: Items of fewer words match nothing: too many clean texts contain them by chance.
+SHORTEST = 3
+#: Scripts that put no space between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}&&[\p{{L}}\p{{N}}]]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
 SIMILARITY = 0.8
 #: Differing bits up to which fingerprints are compared.  Sets as alike as SIMILARITY
 #: differ in 10 of 64 bits on average, with a deviation of 3.
@@ -25,15 +33,19 @@ BROADCAST_ROWS = 200_000
 LANES = (1 << 32) | 1
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of a text's shingles in order; none for a text of fewer than five words."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+def words(text: Column) -> Column:
+    """The lower-case words of a text; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+
+
+def shingles(text: Column, size: int = SHINGLE) -> Column:
+    """Hashes of a text's shingles of ``size`` words in order; none for a text of fewer words."""
 
     def hashed(words: Column) -> Column:
-        each = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), lambda i: F.xxhash64(*[words[i + k] for k in range(SHINGLE)]))
-        return F.when(F.size(words) >= SHINGLE, each).otherwise(F.array().cast("array<bigint>"))
+        each = F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda i: F.xxhash64(*[words[i + k] for k in range(size)]))
+        return F.when(F.size(words) >= size, each).otherwise(F.array().cast("array<bigint>"))
 
-    return bind(words, hashed)
+    return bind(words(text), hashed)
 
 
 def simhash(hashes: Column) -> Column:
@@ -79,10 +91,29 @@ def matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, text_hash, item_id, start, similarity`` of the best window of each item in each document.
 
     ``docs`` has ``doc_id, text``; ``items`` has ``item_id, text``.  ``start`` counts
-    words.  Items of fewer than five words and null texts match nothing.  Rows that
+    words.  Items of fewer than three words and null texts match nothing.  Rows that
     share id and text count as one document.
     """
-    items = saved(items.select("item_id", shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0), "items")
+    items = saved(items.select("item_id", "text", F.size(words(F.col("text"))).alias("words")), "items")
+    found = _long_matches(docs, items.where(F.col("words") >= SHINGLE))
+    for size in range(SHORTEST, SHINGLE):
+        short = items.where(F.col("words") == size)
+        if short.head(1):
+            found = found.unionByName(_short_matches(docs, short, size))
+    return found
+
+
+def _short_matches(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """:func:`matches` for items of exactly ``size`` words, which are one shingle."""
+    index = saved(items.select("item_id", shingles(F.col("text"), size)[0].alias("shingle")), "short-items")
+    places = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(shingles(F.col("text"), size)).alias("start", "shingle"))
+    near = places.join(broadcast_within(index, BROADCAST_ROWS), "shingle")
+    return near.groupBy("doc_id", "text_hash", "item_id").agg(F.min("start").alias("start"), F.lit(1.0).alias("similarity"))
+
+
+def _long_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`matches` for items of at least one shingle of the usual length."""
+    items = saved(items.select("item_id", shingles(F.col("text")).alias("shingles")), "item-shingles")
     items = items.withColumn("size", F.size("shingles"))
     anchors = items.select(F.posexplode("shingles").alias("at", "shingle"), "size").distinct()
     key = ["doc_id", F.xxhash64("text").alias("text_hash")]
