@@ -11,10 +11,15 @@ found, and identifiers that no pattern touches.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import bind
+
+#: Spans whose places gather in one array.
+BLOCK = 256
 #: Kind, pattern, group whose length counts, and its least length.  A run of hexadecimal
 #: digits or of key characters always ends at the same place, so the least length of those
 #: two stands in the pattern.  A match of the first that is too short hides what lies in it.
@@ -46,17 +51,57 @@ def pattern_spans(text: Column, kind: str, pattern: str, counted: int, least: in
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), counts.alias("counts"))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:string>>")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"), part["hit"].alias("value")
-        )
-        spans = F.when(part["counts"] >= least, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def spans(found: Column) -> Column:
+        """The matches with their places, from the matches with the end of each."""
+        placed = F.transform(found, lambda f: F.struct(
+            (f["end"] - F.length(f["part"]["hit"])).alias("start"), F.lit(order).alias("order"), f["end"].alias("end"),
+            F.lit(kind).alias("kind"), f["part"]["hit"].alias("value"),
+        ))
+        return F.coalesce(placed, none)
+
+    ends = lambda parts: running(parts, 0, lambda at, part: at + F.length(part["gap"]) + F.coalesce(F.length(part["hit"]), F.lit(0)))
+    counted_only = lambda parts: F.filter(F.arrays_zip(parts.alias("part"), ends(parts).alias("end")), lambda f: f["part"]["counts"] >= least)
+    return F.when(text.rlike(pattern), bind(parts, lambda parts: spans(counted_only(parts)))).otherwise(none)
+
+
+def running(items: Column, start: int, step: Callable[[Column, Column], Column]) -> Column:
+    """``step(before, item)`` of every item, an integer, in time linear in their number.
+
+    Values gather in one short array for each ``BLOCK`` items, as appending copies the
+    array that it extends.
+    """
+    none = F.array().cast("array<int>")
+
+    def add(state: Column, item: Column) -> Column:
+        value = step(state["at"], item)
+        return F.struct(value.alias("at"), F.array_append(state["out"], value).alias("out"))
+
+    def block(state: Column, first: Column) -> Column:
+        inside = F.aggregate(F.slice(items, first, BLOCK), F.struct(state["at"].alias("at"), none.alias("out")), add)
+        return bind(inside, lambda i: F.struct(i["at"].alias("at"), F.array_append(state["out"], i["out"]).alias("out")))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    begun = F.struct(F.lit(start).alias("at"), F.array().cast("array<array<int>>").alias("out"))
+    firsts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)))
+    return F.coalesce(F.aggregate(firsts, begun, block, lambda state: F.flatten(state["out"])), none)
+
+
+def apart(tokens: Column, base: Column) -> Column:
+    """The spans of ``tokens`` that overlap none of ``base``.
+
+    In order of their starts, a span overlaps one before it if that reaches past its
+    start, and one after it if that starts before its end.
+    """
+    flagged = lambda spans, own: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s.alias("span")))
+
+    def chosen(every: Column) -> Column:
+        reach = running(every, 0, lambda most, e: F.when(e["own"] == 0, F.greatest(most, e["span"]["end"])).otherwise(most))
+        following = F.reverse(running(F.reverse(every), (1 << 31) - 1, lambda least, e: F.when(e["own"] == 0, e["start"]).otherwise(least)))
+        seen = F.arrays_zip(every.alias("e"), reach.alias("reach"), following.alias("next"))
+        free = F.filter(seen, lambda x: (x["e"]["own"] == 1) & (x["reach"] <= x["e"]["start"]) & (x["next"] >= x["e"]["span"]["end"]))
+        return F.transform(free, lambda x: x["e"]["span"])
+
+    every = F.array_sort(F.concat(flagged(base, 0), flagged(tokens, 1)))
+    return F.when((F.size(base) > 0) & (F.size(tokens) > 0), bind(every, chosen)).otherwise(tokens)
 
 
 def _pairs(value: Column) -> Column:
@@ -124,11 +169,8 @@ def find(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) ->
     kept = [c for c in docs.columns if c not in ("base", "added")]
     marked = docs.select(*kept, base.alias("base"), pattern_spans(text, RANDOM, TOKEN, 0, 16).alias("added"))
 
-    def new(span: Column) -> Column:
-        overlaps = F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
-        return ~overlaps & (likelihood_ratio(span["value"], ratios) >= threshold)
-
-    return marked.withColumn("added", F.filter("added", new))
+    random = lambda span: likelihood_ratio(span["value"], ratios) >= threshold
+    return marked.withColumn("added", F.filter(apart(F.col("added"), F.col("base")), random))
 
 
 def listed(spans: Column) -> Column:
