@@ -28,14 +28,14 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 END = b"\xff"
 TO_END = bytes.maketrans(PIECE_ENDS, END * len(PIECE_ENDS))
 #: Bytes of text that are counted at once, and that give a bucket of edges its size.
-TOGETHER, BUCKET_BYTES = 8 << 20, 16 << 20
+TOGETHER, BUCKET_BYTES = 3 << 20, 8 << 20
 #: Bytes that are sampled for pairs so common that their edges are spread over all buckets.
 SAMPLE_BYTES, COMMON_SHARE = 16 << 20, 0.002
 #: Words whose hash a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 #: Rounds in which neighbouring paths are joined; longer paths stay in several rows.
 ROUNDS = 4
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 250_000
 #: Groups in which a language's phrases are ranked first.
 HEATS = 16
 
