@@ -21,9 +21,11 @@ from tessera.llm.common import bind, broadcast_within, saved
 SHINGLE = 5
 #: Items of fewer words match nothing: too many clean texts contain them by chance.
 SHORTEST = 3
-#: Scripts that put no space between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{UNSPACED}&&[\p{{L}}\p{{N}}]]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+WORD = r"[\p{L}\p{N}]+"
+#: Characters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+#: A quick test for texts that may hold some.
+BEYOND = r"[\u0E00-\x{3FFFF}]"
 SIMILARITY = 0.8
 #: Differing bits up to which fingerprints are compared.  Sets as alike as SIMILARITY
 #: differ in 10 of 64 bits on average, with a deviation of 3.
@@ -35,7 +37,9 @@ LANES = (1 << 32) | 1
 
 def words(text: Column) -> Column:
     """The lower-case words of a text; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(lower.rlike(BEYOND), F.regexp_replace(lower, UNSPACED, " $1 ")).otherwise(lower)
+    return F.regexp_extract_all(spaced, F.lit(WORD), F.lit(0))
 
 
 def shingles(text: Column, size: int = SHINGLE) -> Column:
