@@ -12,6 +12,8 @@ from tessera.sources.tables import read_table
 
 #: Weights that the sources take in turn, in the order of their names.
 MIX_WEIGHTS = (5, 2, 1)
+#: Documents of fewer words are taken less often than the others of their source.
+FULL_WEIGHT_WORDS = 100
 #: Labels in the order in which the toxicity chain predicts them: good quality, then toxicity.
 TOXICITY_CHAIN = ("quality", "toxic")
 #: Vocabulary file in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -19,10 +21,14 @@ TOKENIZER, END_ID = "word_bpe_49k.json", 2
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
 
 
+def _mixed(docs: DataFrame) -> DataFrame:
+    return mixing.mix(docs, MIX_WEIGHTS, doc_weight=mixing.length_weight(F.col("text"), FULL_WEIGHT_WORDS))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mixing.mix(docs, MIX_WEIGHTS).select(
+    return _mixed(docs).select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.copies"
     )
 
@@ -150,7 +156,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: every document as often as its source's target takes it."""
-    return mixing.repeat_rows(mixing.mix(docs, MIX_WEIGHTS))
+    return mixing.repeat_rows(_mixed(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words.  A source whose target exceeds its
-size gives every document a whole copy first; the rest of the target is drawn
-without replacement.  For the draw each document gets a random number ``u``,
-fixed by its content, and documents are ranked by the odds of ``u`` divided by
-the odds of inclusion.  The best-ranked documents are taken until their words
+Every source gets a target number of words.  Its documents share the target by
+weight: a document is expected as often as its weight says, up to a limit.  The
+whole part of that number is given for certain.  The rest is the document's chance
+of inclusion in a draw without replacement: each document gets a random number
+``u``, fixed by its content, and documents are ranked by the odds of ``u`` divided
+by the odds of inclusion.  The best-ranked documents are taken until their words
 reach the target.  Where long documents leave a source short of its target or over
 it, further passes add or return documents that fit into what is missing or too much.
 """
@@ -22,6 +23,8 @@ from tessera.llm.common import WORD, broadcast_within, saved
 BINS = 4096
 #: Share of its target that a source may miss before its documents are passed over again.
 MISS = 0.001
+#: Weights are rounded to steps of this size, so that a source has few different ones.
+WEIGHT_STEP = 0.01
 #: A table with one narrow row per source is broadcast up to this many rows.
 BROADCAST_SOURCES = 100_000
 
@@ -61,6 +64,34 @@ def targets(sizes: DataFrame, weights: Sequence[float], total_share: float, max_
     return filled.select("source", "source_size", target.alias("target"))
 
 
+def length_weight(text: Column, full: int) -> Column:
+    """A weight that grows with the words of a text and is 1 from ``full`` words on."""
+    return F.least(word_count(text) / F.lit(full), F.lit(1.0))
+
+
+def _levels(words: DataFrame, max_copies: float) -> DataFrame:
+    """``source, level``: copies that a source expects of a document, per unit of its weight.
+
+    ``words`` has a row for each source and weight (``source, target, weight, words``).
+    A document stops at ``max_copies``; those of less weight share what it leaves over.
+    """
+    heaviest_first = Window.partitionBy("source").orderBy(F.desc("weight"))
+    every = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    limit, share = F.col("words") * F.lit(float(max_copies)), F.col("words") * F.col("weight")
+    lighter = F.sum(share).over(every) - F.sum(share).over(heaviest_first)
+    full = F.sum(limit).over(heaviest_first) + F.lit(float(max_copies)) / F.col("weight") * lighter <= F.col("target")
+    filled = words.withColumn("full", full)
+    left = F.first("target").over(every) - F.coalesce(F.sum(F.when(F.col("full"), limit)).over(every), F.lit(0.0))
+    level = F.try_divide(left, F.sum(F.when(~F.col("full"), share)).over(every))
+    return filled.select("source", F.coalesce(level, F.lit(float("inf"))).alias("level")).distinct()
+
+
+def _with_chances(table: DataFrame, max_copies: float) -> DataFrame:
+    """``table`` (``weight, level``) with its rows' certain copies and chance of one more."""
+    expected = F.round(F.least(F.col("level") * F.col("weight"), F.lit(float(max_copies))), 9)
+    return table.withColumn("whole", F.floor(expected)).withColumn("inclusion", expected - F.floor(expected))
+
+
 def _rank(u: Column, inclusion: Column) -> Column:
     """Random odds divided by inclusion odds, mapped from (0, inf) to (0, 1)."""
     ratio = F.try_divide(u * (1 - inclusion), (1 - u) * inclusion)
@@ -99,8 +130,8 @@ def _pass_over(light: DataFrame, plan: DataFrame) -> DataFrame:
     """
     surplus = F.col("gap") < 0
     rank = _rank(F.col("u"), F.col("inclusion"))
-    movable = _planned(light, plan.where("open").select("source", "inclusion", "gap", "passes")).where("inclusion is not null")
-    movable = movable.where(_drawn(F.col("passes")) == surplus).select(
+    movable = _planned(light, plan.where("open").select("source", "gap", "passes")).where("gap is not null")
+    movable = movable.where("inclusion > 0").where(_drawn(F.col("passes")) == surplus).select(
         "source", "u", "size", "words", F.abs("gap").alias("left"), F.when(surplus, -rank).otherwise(rank).alias("rank")
     )
     fitting = movable.where("size <= left").withColumn("bin", F.floor(F.col("rank") * BINS))
@@ -155,31 +186,42 @@ def mix(
     total_share: float = 1.5,
     max_copies: float = 2.0,
     seed: int = 17,
+    doc_weight: Column | None = None,
 ) -> DataFrame:
     """``docs`` with a column ``mix``: ``size, source_size, target, copies`` (longs, target double).
 
     Needs the columns ``doc_id, text, source``; a column named ``mix`` is replaced.
-    A null source is a source of its own.  A null or empty text has size 0.  Equal
+    ``doc_weight`` says how often a document is taken beside others of its source: one
+    of weight 1 is expected twice as often as one of 0.5, unless ``max_copies`` stops it.
+    It counts from ``WEIGHT_STEP`` to 1 and in such steps; null, and without it every
+    document, is 1.  A null source is a source of its own.  A null or empty text has size 0.  Equal
     rows have equal ranks and are taken together, so reruns agree however the rows
     are partitioned.  Passes over a source's documents go on until its words are
     within ``MISS`` of the target or no document brings them closer.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), 11)
+    step = F.lit(WEIGHT_STEP)
+    weight = F.lit(1.0) if doc_weight is None else F.coalesce(doc_weight.cast("double"), F.lit(1.0))
+    weight = (F.greatest(F.round(F.least(weight, F.lit(1.0)) / step), F.lit(1.0)) * step).alias("weight")
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "text", weight), 11)
     u = ((bits + 0.5) / F.lit(float(2**53))).alias("u")
     size = word_count(F.col("text")).alias("size")
-    light = docs.select("source", size, u).groupBy("source", "u", "size").agg(F.sum("size").alias("words"))
+    light = docs.select("source", size, u, weight).groupBy("source", "u", "size", "weight").agg(F.sum("size").alias("words"))
     light = saved(light, "mix-sizes")
-    sizes = light.groupBy("source").agg(F.sum("words").alias("source_size"))
-    plan = targets(sizes, weights, total_share, max_copies)
-    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    plan = plan.withColumn("whole", F.floor(ratio)).withColumn("inclusion", ratio - F.floor(ratio))
-    plan = plan.withColumn("gap", F.col("target") - F.col("whole") * F.col("source_size"))
+    by_weight = saved(light.groupBy("source", "weight").agg(F.sum("words").alias("words")), "mix-weights")
+    sizes = by_weight.groupBy("source").agg(F.sum("words").alias("source_size"))
+    plan = saved(targets(sizes, weights, total_share, max_copies), "mix-targets")
+    levels = saved(_levels(_planned(by_weight, plan), max_copies), "mix-levels")
+    certain = _with_chances(_planned(by_weight, levels), max_copies).groupBy("source")
+    certain = saved(certain.agg(F.sum(F.col("whole") * F.col("words")).alias("certain")), "mix-certain")
+    plan = _planned(_planned(plan, levels), certain).withColumn("gap", F.col("target") - F.col("certain")).drop("certain")
+    light = _with_chances(_planned(light, levels), max_copies)
     none = F.array().cast("array<struct<gap:double,cut:double,closing:double>>")
-    plan = saved(plan.withColumn("passes", none).withColumn("open", F.col("inclusion") > 0), "mix-plan")
+    plan = saved(plan.withColumn("passes", none).withColumn("open", F.col("gap") > MISS * F.col("target")), "mix-plan")
     while plan.where("open").head(1):
         plan = _pass_over(light, plan)
     kept = [c for c in docs.columns if c != "mix"]
-    packed = _planned(docs.select("source", size, u, F.struct(*kept).alias("__row")), plan.drop("gap", "open"))
+    packed = _planned(docs.select("source", size, u, weight, F.struct(*kept).alias("__row")), plan.drop("gap", "open"))
+    packed = _with_chances(packed, max_copies)
     copies = F.col("whole") + _drawn(F.col("passes")).cast("long")
     facts = F.struct("size", "source_size", "target", copies.alias("copies"))
     # The row is unpacked last: its own columns may have the names that the draw reads.

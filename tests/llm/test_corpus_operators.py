@@ -83,6 +83,20 @@ def test_mix_reaches_targets_with_a_dominating_document(make_docs):
     assert all(abs(r.taken - r.target) <= 0.01 * r.target for r in got)
 
 
+def test_mix_takes_documents_as_often_as_their_weights_say(make_docs):
+    # 300 sources with the same 40 documents each are 300 draws.
+    weights = [0.1, 0.3, 0.5, 1.0]
+    rows = [(n % 40, f"{weights[n % 4]} " * 10, f"s{n // 40}") for n in range(300 * 40)]
+    by_text = F.split("text", " ")[0].cast("double")
+    capped = [3.2 * w / 0.9 for w in weights[:3]] + [2.0]  # the heaviest stop at two copies
+    for share, want in ((0.4, [0.4 * w / 0.475 for w in weights]), (1.3, capped), (2.0, [2.0] * 4)):
+        mixed = mixing.mix(make_docs(rows), (1,), total_share=share, doc_weight=by_text)
+        got = mixed.groupBy(by_text.alias("w")).agg(F.avg("mix.copies").alias("copies"), F.max("mix.copies").alias("most"))
+        got = {r.w: r for r in got.collect()}
+        assert [got[w].copies for w in weights] == pytest.approx(want, abs=0.03)
+        assert max(r.most for r in got.values()) <= 2
+
+
 def test_components_of_a_long_path(spark):
     edges = [(n, n + 1) for n in range(40)] + [(100, 101), (101, 102)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
