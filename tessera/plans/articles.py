@@ -21,6 +21,7 @@ from tessera.operators import segment as S
 from tessera.operators.bayes import NaiveBayesText, refit
 from tessera.operators.best_path import add_best_words, new_words
 from tessera.operators.corpus import parse_labeled_lines, with_split, with_tokens
+from tessera.operators.related import related
 from tessera.plans.classifier import prepared_corpus, trained
 from tessera.sources.tables import read_table
 from tessera.storage import new_dir
@@ -211,6 +212,11 @@ def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.keywords(latest_words(spark, data_dir, S.Segmenter(lexicon)), lexicon)
 
 
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten articles closest in subject to each article, by their most telling words."""
+    return related(article_keywords(spark, data_dir))
+
+
 def scored_articles_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored articles per site, latest-crawl day and predicted category."""
     model = NaiveBayesText.load(spark, trained(spark, data_dir).model_path)
