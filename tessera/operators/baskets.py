@@ -3,8 +3,8 @@
 Itemsets and rules come from Spark ML's FP-Growth, a distributed parallel
 FP-growth whose conditional trees are built per item group on the
 executors.  Basket completion is done here rather than by the model's own
-``transform``, which broadcasts every rule without bound.  A handful of rules
-is shipped in the plan and checked per basket in place.  More rules are
+``transform``, which broadcasts every rule without bound.  Up to 2,000 rules
+are shipped in the plan and checked per basket in place.  More rules are
 joined to the baskets' items: the baskets are hash-partitioned by id once,
 the rules' antecedent items are broadcast while their count is under a
 checked bound (and shuffle-joined beyond it), and the per-basket counting,
@@ -17,8 +17,9 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rules checked inline, per basket, at most; each costs a lambda call per basket.
-MAX_INLINE_RULES = 64
+# Rules checked inline, per basket, at most.  Each costs a lambda call per basket, which is
+# less than the rows, one per basket and rule with an item in common, that a join sorts and spills.
+MAX_INLINE_RULES = 2_000
 
 # Antecedent items broadcast to every task, at most.
 MAX_BROADCAST_RULE_ITEMS = 2_000_000

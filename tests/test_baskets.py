@@ -96,3 +96,11 @@ def test_closed_itemsets_keep_every_frequency(spark):
     assert closed == {s: f for s, f in every.items() if not any(set(s) < set(t) and f == g for t, g in every.items())}
     assert len(closed) < len(every)
     assert all(f == max(g for t, g in closed.items() if set(s) <= set(t)) for s, f in every.items())
+
+
+def test_hundreds_of_rules_complete_baskets_without_a_shuffle(spark):
+    baskets = parsed(spark, ["1 2", "2 3 9", None])
+    rules = spark.createDataFrame([([str(i)], str(i + 1)) for i in range(300)], "antecedent array<string>, consequent string")
+    completed = B.complete_baskets(baskets, rules)
+    assert "Exchange" not in completed._jdf.queryExecution().executedPlan().toString()
+    assert {r.basket_id: r.prediction for r in completed.collect()} == {0: ["3"], 1: ["10", "4"], 2: []}
