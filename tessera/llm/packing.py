@@ -26,6 +26,10 @@ from tessera.llm.token_files import word_encoder
 WINDOW = 4096
 #: Documents up to this many tokens stay whole unless a window ends in them.
 PIECE = 1024
+#: Texts that a task encodes before it hands their ids on.
+ENCODED_ROWS = 500
+#: Words that a worker remembers.  It keeps them while the tokens are sorted and joined.
+CACHED_WORDS = 400_000
 #: Small tables, with one row per source or range of rows, are broadcast up to this size.
 BROADCAST_ROWS = 100_000
 
@@ -35,8 +39,9 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = end_id.to_bytes(4, "little")
 
     def encode_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
-        for batch in batches:
+        encoder = word_encoder(tokenizer, CACHED_WORDS)
+        parts = (batch.slice(at, ENCODED_ROWS) for batch in batches for at in range(0, batch.num_rows, ENCODED_ROWS))
+        for batch in parts:
             tokens = [ids + end for ids in encoder.encode([text or "" for text in batch.column(2).to_pylist()])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.binary())], ["doc_id", "source", "tokens"])
 

@@ -133,7 +133,8 @@ class PieceEncoder:
     the pattern, which cost more than the merges.
     """
 
-    def __init__(self, definition: dict) -> None:
+    def __init__(self, definition: dict, cached: int) -> None:
+        self.cached = cached
         split, to_bytes = definition["pre_tokenizer"]["pretokenizers"]
         self.cut = regex.compile(split["pattern"]["Regex"]).findall
         self.lower = any(n["type"] == "Lowercase" for n in definition["normalizer"]["normalizers"])
@@ -141,7 +142,7 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     @classmethod
-    def of(cls, tokenizer: str) -> PieceEncoder | None:
+    def of(cls, tokenizer: str, cached: int) -> PieceEncoder | None:
         """An encoder for this definition, or None if its parts are not those assumed here."""
         definition = json.loads(tokenizer)
         steps = (definition.get("normalizer") or {}).get("normalizers", [])
@@ -154,11 +155,11 @@ class PieceEncoder:
             and not cuts[1]["use_regex"]
             and definition.get("post_processor") is None
         )
-        return cls(definition) if steps and fits else None
+        return cls(definition, cached) if steps and fits else None
 
     def encode(self, words: list[str]) -> list[bytes]:
         pieces = [self.cut(word.lower() if self.lower else word) for word in words]
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached:
             self.known = {}
         new = list(set().union(*pieces).difference(self.known))
         for piece, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
@@ -174,11 +175,12 @@ class WordEncoder:
     are those of its words in order.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, cached: int = CACHED_WORDS) -> None:
+        self.cached = cached
         # Spark keeps the cores busy; a thread pool in each task would only contend for them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.pieces = PieceEncoder.of(tokenizer)
+        self.pieces = PieceEncoder.of(tokenizer, cached)
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, new: set[str]) -> None:
@@ -193,7 +195,7 @@ class WordEncoder:
         """Token ids of every text, as little-endian 32-bit integers."""
         for at in range(0, len(texts), TOGETHER):
             group = [text.replace("\n", " ").split(" ") for text in texts[at : at + TOGETHER]]
-            if len(self.known) > CACHED_WORDS:
+            if len(self.known) > self.cached:
                 self.known = {"": b""}
             new = set().union(*group).difference(self.known)
             self._learn(new)
@@ -205,9 +207,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer: str) -> WordEncoder:
-    """The encoder of a Python worker, whose later tasks start with the words it knows."""
-    return WordEncoder(tokenizer)
+def word_encoder(tokenizer: str, cached: int = CACHED_WORDS) -> WordEncoder:
+    """The encoder of a Python worker, whose later tasks start with the words it knows, up to ``cached``."""
+    return WordEncoder(tokenizer, cached)
 
 
 def write(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:

@@ -82,3 +82,14 @@ def test_given_weights_and_padding(spark):
     assert {p.sequence_id for p in pieces if p.source == "c"} <= {20, 21}
     short = spark.createDataFrame([(0, 0, 3, b"\1\0\0\0" * 3), (1, 0, 2, b"\1\0\0\0" * 2)], "sequence_id long, offset long, length long, tokens binary")
     assert {r.sequence_id: len(r.tokens) // 4 for r in packing.sequences(short, 0, 8).collect()} == {0: 8, 1: 2}
+
+
+def test_encoder_remembers_no_more_words_than_asked(tokenizer):
+    encoder = token_files.WordEncoder(tokenizer, cached=300)
+    texts = [f"word{n} other{n}" for n in range(2_000)]
+    plain = Tokenizer.from_str(tokenizer)
+    want = [np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert list(encoder.encode(texts)) == want
+    # The words of one more group of texts may be on top.
+    most = 300 + 2 * token_files.TOGETHER
+    assert len(encoder.known) <= most + 1 and len(encoder.pieces.known) <= 2 * most
