@@ -11,6 +11,11 @@ splitting when not).
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,6 +25,15 @@ from tessera.storage import new_dir
 
 VALID_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
 
+# Films and ratings of one group when films are compared, about, and the fewest ratings worth a group.
+GROUP_FILMS = 65_536
+GROUP_RATINGS = 8_000_000
+LEAST_RATINGS = 20_000
+# Raters of a film that travel in one row, about.
+LIST_RATERS = 100_000
+# Pairs of films counted at once, and common ratings looked at for them at once.
+COUNTED_PAIRS = 4_000_000
+
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """``user_id, item_id, rating, rated_at``: the latest non-null rating per pair.
@@ -189,72 +203,100 @@ def popularity_top(ratings: DataFrame, k: int = 100) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(order)).select("rank", "item_id", "approx_count")
 
 
-def _user_pairs(rated: DataFrame, min_users: int, chunk: int, value: str | None = None) -> DataFrame:
-    """``item_a, item_b`` for every user who rated both films, with the product of their ``value``.
+def _common_raters(rated: DataFrame, min_users: int, chunk: int, value: str | None = None) -> DataFrame:
+    """``item_a, item_b, n_users`` for films that ``min_users`` users rated, and the summed ``product`` of their ``value``.
 
-    Films with fewer than ``min_users`` raters cannot be in a pair of that many common
-    users and are dropped first.  Pairs are then formed per user by a self-join whose
-    key is the user plus a pair of chunk numbers: a user with ``d`` films has
-    their films hashed into ``ceil(d / chunk)`` chunks, and each pair of
-    chunks is its own join key.  A heavy rater is thereby spread over many
-    tasks, each producing at most about ``chunk²`` pairs.
+    Films with fewer raters cannot be in such a pair and are dropped first.  The others
+    are dealt into groups of about ``chunk`` films at most, and each pair of groups meets
+    in one task, which returns only the pairs with enough common users.  So a rating
+    travels once for every group, however many films its user rated.
     """
-    more = [value] if value else []
-    popular = (
-        rated.groupBy("item_id")
-        .agg(F.count(F.lit(1)).alias("_raters"))
-        .where(F.col("_raters") >= min_users)
-        .select("item_id")
-    )
-    kept = rated.join(popular, "item_id", "left_semi")
-    degree = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
-    chunked = kept.join(degree, "user_id").withColumn(
-        "_chunks", F.ceil(F.col("_d") / chunk).cast("int")
-    ).withColumn("_c", F.pmod(F.xxhash64("item_id"), F.col("_chunks")).cast("int"))
-    # Both sides of the self-join read this table; writing it once to the
-    # shared folder keeps them from each re-running the deduplication.
     spark = rated.sparkSession
-    folder = new_dir(spark, "pair-input")
-    chunked.select("user_id", "item_id", *more, "_chunks", "_c").write.parquet(folder)
-    chunked = spark.read.parquet(folder)
-    left = chunked.select(
-        "user_id",
-        F.col("_c").alias("_i"),
-        F.explode(F.sequence(F.col("_c"), F.col("_chunks") - 1)).alias("_j"),
-        F.col("item_id").alias("item_x"),
-        *[F.col(name).alias("_x") for name in more],
-    )
-    right = chunked.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_i"),
-        F.col("_c").alias("_j"),
-        F.col("item_id").alias("item_y"),
-        *[F.col(name).alias("_y") for name in more],
-    )
-    pairs = left.join(right, ["user_id", "_i", "_j"]).where(
-        (F.col("_i") != F.col("_j")) | (F.col("item_x") < F.col("item_y"))
-    )
-    return pairs.select(
-        F.least("item_x", "item_y").alias("item_a"),
-        F.greatest("item_x", "item_y").alias("item_b"),
-        *[(F.col("_x") * F.col("_y")).alias("product") for _ in more],
+    more = [value] if value else []
+    raters = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("_raters")).where(F.col("_raters") >= min_users)
+    part = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("_raters") / LIST_RATERS))
+    lists = rated.where(F.col("user_id").isNotNull()).join(raters, "item_id").groupBy("item_id", part.alias("_part"))
+    folder = new_dir(spark, "film-raters")
+    lists.agg(F.collect_list("user_id").alias("users"), *[F.collect_list(name).alias("values") for name in more]).write.parquet(f"{folder}/lists")
+    films = spark.read.parquet(f"{folder}/lists")
+    n_films, n_ratings, low, high = films.agg(
+        F.count_distinct("item_id"), F.sum(F.size("users")), F.min(F.array_min("users")), F.max(F.array_max("users"))
+    ).first()
+    # Enough groups for every core to have a pair of them, unless they would be tiny.
+    spread = min(math.isqrt(4 * spark.sparkContext.defaultParallelism) + 1, (n_ratings or 0) // LEAST_RATINGS)
+    groups = max(-(-n_films // chunk), -(-(n_ratings or 0) // GROUP_RATINGS), spread, 1)
+    short = low is None or (low >= -(2**31) and high < 2**31)
+    users = F.col("users").cast("array<int>") if short else F.col("users")
+    group = F.pmod(F.hash("item_id"), F.lit(groups))
+    columns = ["item_id", users.alias("users"), *(["values"] if value else [])]
+    left = films.select(group.alias("a"), F.explode(F.sequence(group, F.lit(groups - 1))).alias("b"), *columns)
+    right = films.select(F.explode(F.sequence(F.lit(0), group)).alias("a"), group.alias("b"), *columns)
+    schema = "item_a long, item_b long, n_users long" + (", product double" if value else "")
+    found = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInArrow(
+        lambda key, one, other: _common_in_groups(one, other, key[0] == key[1], min_users), schema
     )
+    found.write.parquet(f"{folder}/pairs")
+    return spark.read.parquet(f"{folder}/pairs")
 
 
-def cooccurring_pairs(latest: DataFrame, min_users: int = 20, chunk: int = 256) -> DataFrame:
-    """Pairs of films rated by at least ``min_users`` common users.
+def _flat_ratings(films: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
+    """The distinct film ids, and for every rating the film's place among them, the user and the value."""
+    ids, places = np.unique(films["item_id"].to_numpy(), return_inverse=True)
+    sizes = pc.list_value_length(films["users"]).to_numpy()
+    flat = lambda name: pc.list_flatten(films[name]).to_numpy()
+    return ids, np.repeat(places, sizes), flat("users"), flat("values") if "values" in films.column_names else None
 
-    Counts are combined on the map side before the shuffle by pair.
-    """
-    return (
-        _user_pairs(latest.select("user_id", "item_id"), min_users, chunk)
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("n_users"))
-        .where(F.col("n_users") >= min_users)
-    )
 
+def _common_in_groups(one: pa.Table, other: pa.Table, same: bool, min_users: int) -> pa.Table:
+    """Pairs of a film of ``one`` and a film of ``other`` with ``min_users`` common users.
 
-def similar_films(latest: DataFrame, k: int = 10, min_users: int = 20, chunk: int = 256) -> DataFrame:
+    A table of counts for a few films of ``one`` and all films of ``other`` is filled at a
+    time, from a bounded number of common ratings at a time.
+    """
+    ids, film, user, value = _flat_ratings(one)
+    their_ids, their_film, their_user, their_value = _flat_ratings(other)
+    order = np.argsort(their_user, kind="stable")
+    their_film, their_user = their_film[order], their_user[order]
+    # In order of film and user, so that sums do not depend on how the rows arrive.
+    mine = np.lexsort((user, film))
+    film, user = film[mine], user[mine]
+    if value is not None:
+        value, their_value = value[mine], their_value[order]
+    first = np.searchsorted(their_user, user)
+    common = np.searchsorted(their_user, user, side="right") - first
+    until = np.cumsum(common)
+    width = max(len(their_ids), 1)
+    step = max(COUNTED_PAIRS // width, 1)
+    found = [(np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0, "f8"))]
+    for top in range(0, len(ids), step):
+        at, end = np.searchsorted(film, [top, top + step])
+        cells = min(step, len(ids) - top) * width
+        counts, sums = np.zeros(cells, "i8"), np.zeros(cells if value is not None else 0)
+        while at < end:
+            held = until[at] - common[at]
+            to = min(max(int(np.searchsorted(until, held + COUNTED_PAIRS, side="right")), at + 1), end)
+            n = common[at:to]
+            theirs = np.repeat(first[at:to] - (until[at:to] - n - held), n) + np.arange(until[to - 1] - held)
+            cell = np.repeat((film[at:to] - top) * width, n) + their_film[theirs]
+            counts += np.bincount(cell, minlength=cells)
+            if value is not None:
+                sums += np.bincount(cell, np.repeat(value[at:to], n) * their_value[theirs], minlength=cells)
+            at = to
+        enough = np.flatnonzero(counts >= min_users)
+        a, b = ids[top + enough // width], their_ids[enough % width]
+        if same:
+            enough, a, b = enough[a < b], a[a < b], b[a < b]
+        found.append((np.minimum(a, b), np.maximum(a, b), counts[enough], sums[enough] if value is not None else np.empty(0)))
+    names = ["item_a", "item_b", "n_users", *(["product"] if value is not None else [])]
+    return pa.table({name: np.concatenate(column) for name, column in zip(names, zip(*found))})
+
+
+def cooccurring_pairs(latest: DataFrame, min_users: int = 20, chunk: int = GROUP_FILMS) -> DataFrame:
+    """Pairs of films rated by at least ``min_users`` common users: ``item_a, item_b, n_users``."""
+    return _common_raters(latest.select("user_id", "item_id"), min_users, chunk)
+
+
+def similar_films(latest: DataFrame, k: int = 10, min_users: int = 20, chunk: int = GROUP_FILMS) -> DataFrame:
     """Each film's ``k`` most alike films: ``item_id, rank, similar_id, similarity, n_users``.
 
     Ratings are centred on the mean of all the user's ratings.  Two films' similarity is
@@ -266,9 +308,7 @@ def similar_films(latest: DataFrame, k: int = 10, min_users: int = 20, chunk: in
     means = latest.groupBy("user_id").agg(F.avg("rating").alias("_mean"))
     centred = latest.join(means, "user_id").select("user_id", "item_id", (F.col("rating") - F.col("_mean")).alias("value"))
     norms = centred.groupBy("item_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    summed = _user_pairs(centred, min_users, chunk, "value").groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("n_users"), F.sum("product").alias("product")
-    ).where((F.col("n_users") >= min_users) & (F.col("product") > 0))
+    summed = _common_raters(centred, min_users, chunk, "value").where(F.col("product") > 0)
     cosine = F.round(F.try_divide("product", F.col("norm_a") * F.col("norm_b")), 6)
     alike = (
         summed.join(norms.select(F.col("item_id").alias("item_a"), F.col("norm").alias("norm_a")), "item_a")

@@ -2,6 +2,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
@@ -151,3 +152,20 @@ def test_similar_films_equal_brute_force(spark):
     for chunk in (256, 4):
         rows = R.similar_films(df, k=3, min_users=10, chunk=chunk).collect()
         assert {(r.item_id, r["rank"]): (r.similar_id, r.similarity, r.n_users) for r in rows} == want
+
+
+def test_common_raters_are_counted_in_small_parts(monkeypatch):
+    rng = random.Random(4)
+    films = {i: sorted(rng.sample(range(40), rng.randint(1, 30))) for i in range(12)}
+    value = lambda u, i: float(u % 5 - i % 3)
+    table = lambda ids: pa.table({
+        "item_id": pa.array(ids, pa.int64()), "users": pa.array([films[i] for i in ids], pa.list_(pa.int32())),
+        "values": pa.array([[value(u, i) for u in films[i]] for i in ids], pa.list_(pa.float64())),
+    })
+    for one, other in ((range(12), range(12)), (range(5), range(5, 12))):
+        common = {(a, b): set(films[a]) & set(films[b]) for a in one for b in other if a < b}
+        want = {(a, b, len(c), sum(value(u, a) * value(u, b) for u in c)) for (a, b), c in common.items() if len(c) >= 5}
+        for at_once in (1, 20, 4_000_000):
+            monkeypatch.setattr(R, "COUNTED_PAIRS", at_once)
+            got = R._common_in_groups(table(list(one)), table(list(other)), one == other, 5).to_pylist()
+            assert {tuple(row.values()) for row in got} == want and len(got) == len(want)
