@@ -10,7 +10,7 @@ Costs are whole millionths, so that equal sums are equal.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,8 @@ from tessera.operators.segment import HAN_WORD, MAX_INLINE_WORDS, RUN_PATTERN
 MILLION = 1_000_000
 #: Words up to this many characters are looked for outside the dictionary.
 LONGEST_NEW_WORD = 4
+#: Texts whose words a task holds before it hands them on.
+CUT_TEXTS = 250
 
 
 def text_runs(text: Column) -> Column:
@@ -83,8 +85,10 @@ def add_best_words(df: DataFrame, text_col: str, out_col: str, normalized: DataF
         return cheapest_cut(run, options)
 
     @F.pandas_udf("array<string>")
-    def cut_all(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda found: [word for run in found for word in cut(run)])
+    def cut_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for at in range(0, len(texts), CUT_TEXTS):
+                yield texts.iloc[at : at + CUT_TEXTS].map(lambda found: [word for run in found for word in cut(run)])
 
     return runs.withColumn(out_col, cut_all("_runs")).drop("_runs")
 

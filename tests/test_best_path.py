@@ -63,3 +63,9 @@ def test_new_words_equal_brute_force(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = {r.word: (r.n, r.cohesion, r.freedom) for r in P.new_words(df, "text", lexicon(spark), min_cohesion=1.5).collect()}
     assert got == want and {"甲乙", "丙丁戊"} <= set(got)
+
+
+def test_texts_keep_their_own_words_when_handed_on_in_parts(spark):
+    df = spark.range(0, 2 * P.CUT_TEXTS + 7, 1, 1).selectExpr("id", "concat('研究生命起源 n', id) AS text")
+    got = {r.id: r.words for r in P.add_best_words(df, "text", "words", lexicon(spark)).collect()}
+    assert got == {i: ["研究", "生命", "起源", f"n{i}"] for i in range(2 * P.CUT_TEXTS + 7)}
