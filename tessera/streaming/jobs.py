@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tessera.functions.dates import utc_date
 from tessera.functions.text import strip_tags
 from tessera.operators.articles import latest_crawls, upsert_predictions
-from tessera.operators.baskets import pairs_in_basket, parse_items
+from tessera.operators.baskets import parse_items
 from tessera.operators.bayes import NaiveBayesText
 from tessera.operators.segment import Segmenter
 from tessera.storage import new_dir
@@ -155,16 +155,21 @@ def final_rating_windows(spark: SparkSession, table_path: str) -> DataFrame:
 def frequent_pairs(
     spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str, min_count: int = 10
 ) -> DataFrame:
-    """Running counts of item pairs bought together; pairs seen in ``min_count`` baskets."""
-    pairs = stream.select(F.explode(pairs_in_basket(parse_items(F.col("items")))).alias("p")).select("p.*")
-    counts = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_baskets"))
+    """Item pairs bought together in at least ``min_count`` baskets: ``item_a, item_b, n_baskets``.
+
+    Each micro-batch appends the counts of its own baskets, and a pair's count is their
+    sum.  So no state is kept between batches, and a batch that is run again replaces its counts.
+    """
     table = BatchTable(spark, table_path)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.write(batch, batch_id)
-    ).option("checkpointLocation", checkpoint)
-    _run(writer)
-    newest = table.newest_per_key(["item_a", "item_b"])
-    return newest.where(F.col("n_baskets") >= min_count)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.select(F.array_sort(parse_items(F.col("items"))).alias("items")).select("items", F.posexplode("items").alias("i", "item_a"))
+        pairs = firsts.select("item_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("item_b"))
+        table.write(pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_baskets")), batch_id)
+
+    _run(stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint))
+    counts = table.read(schema=StructType.fromDDL("item_a string, item_b string, n_baskets long"))
+    return counts.groupBy("item_a", "item_b").agg(F.sum("n_baskets").alias("n_baskets")).where(F.col("n_baskets") >= min_count)
 
 
 def score_articles(

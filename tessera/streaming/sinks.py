@@ -3,14 +3,12 @@
 ``foreachBatch`` hands each micro-batch over with its id.  Writing it to
 ``<path>/batch=<id>`` with overwrite makes a replay of that id after a restart
 replace, not duplicate, what the first attempt wrote; the stream's checkpoint
-then records the batch as done.  Readers see the union of the batch folders,
-or the newest row per key.
+then records the batch as done.  Readers see the union of the batch folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -46,11 +44,3 @@ class BatchTable:
         if before is not None:
             rows = rows.where(F.col("batch") < F.lit(before))
         return rows
-
-    def newest_per_key(self, keys: list[str]) -> DataFrame | None:
-        """Per key, the row written by the latest batch."""
-        rows = self.read()
-        if rows is None:
-            return None
-        order = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-        return rows.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn", "batch")

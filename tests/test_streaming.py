@@ -102,3 +102,13 @@ def test_clean_articles_once_per_crawl_across_restarts(spark, scratch):
     result = jobs.clean_articles(spark, stream(), table, checkpoint)
     got = sorted((r.newsid, r.crawled_at, r.ingested_at, r.clean_text) for r in result.collect())
     assert got == [("a", T0, T0 + h, "x"), ("a", T0 + h, T0 + 49 * h, "y"), ("b", T0, T0 + h, None)]
+
+
+def test_frequent_pairs_keep_no_state_and_survive_a_restart(spark, scratch):
+    schema = "basket_id long, placed_at timestamp, items string"
+    for i, items in enumerate(["b a c", "a b"]):
+        spark.createDataFrame([(i, T0, items)], schema).coalesce(1).write.parquet(f"{scratch}/src/chunk{i:04d}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/src/chunk*")
+        result = jobs.frequent_pairs(spark, stream, f"{scratch}/t", f"{scratch}/c", min_count=1)
+    assert sorted((r.item_a, r.item_b, r.n_baskets) for r in result.collect()) == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
+    assert not os.path.exists(f"{scratch}/c/state")
