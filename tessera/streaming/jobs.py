@@ -58,9 +58,11 @@ def _first_arrivals(
         firsts = shape(batch).withColumn("_day", utc_date(day_of))
         earlier = table.read(before=batch_id, schema=firsts.schema)
         if earlier is not None:
-            days = [r["_day"] for r in firsts.select("_day").distinct().collect()]
+            days = [r["_day"] for r in batch.select(utc_date(day_of).alias("_day")).distinct().collect()]
             seen = earlier.where(F.col("_day").isin(days)).select(*keys)
             firsts = firsts.join(seen, keys, "left_anti")
+        # Without this every task writes a file for every day, and each later batch opens them all.
+        firsts = firsts.hint("rebalance", "_day")
         table.write(firsts, batch_id, partition_by="_day")
 
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))

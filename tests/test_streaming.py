@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 
@@ -104,6 +105,19 @@ def test_clean_articles_once_per_crawl_across_restarts(spark, scratch):
     assert got == [("a", T0, T0 + h, "x"), ("a", T0 + h, T0 + 49 * h, "y"), ("b", T0, T0 + h, None)]
 
 
+def test_each_day_of_a_batch_is_written_to_one_file(spark, scratch):
+    day = dt.timedelta(days=1)
+    rows = [(user, 1, 4.0, T0 + n * day, T0 + 9 * day) for user in range(40) for n in range(3)]
+    write_chunk(spark, f"{scratch}/src/chunk0000", rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/src/chunk*")
+        assert jobs.dedupe_ratings(spark, stream, f"{scratch}/t", f"{scratch}/c").count() == len(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{scratch}/t/batch=*/_day=*/*.parquet")) == 3
+
+
 def test_frequent_pairs_keep_no_state_and_survive_a_restart(spark, scratch):
     schema = "basket_id long, placed_at timestamp, items string"
     for i, items in enumerate(["b a c", "a b"]):
