@@ -134,6 +134,11 @@ def substrings(chars: Column, longest: int) -> Column:
     return F.flatten(F.transform(starts, lambda p: F.transform(sizes(p), lambda size: one(p, size))))
 
 
+def overlapping(text: Column, size: int) -> Column:
+    """All substrings of ``size`` characters, one from every place; the text has no line breaks."""
+    return F.regexp_extract_all(text, F.lit(f"(?=(.{{{size}}}))."), F.lit(1))
+
+
 def new_words(
     texts: DataFrame, text_col: str, normalized: DataFrame, min_count: int = 10, min_cohesion: float = 2.0, min_freedom: float = 1.0
 ) -> DataFrame:
@@ -145,10 +150,12 @@ def new_words(
     Neighbours are counted only for words that are frequent and firm enough.
     """
     runs = texts.select(F.explode(text_runs(F.col(text_col))).alias("run")).where(F.col("run").rlike(HAN_WORD))
-    chars = runs.select(F.regexp_extract_all("run", F.lit("."), 0).alias("chars"))
-    found = chars.select(F.explode(substrings(F.col("chars"), LONGEST_NEW_WORD)).alias("s")).select("s.*")
-    counts = found.groupBy("size", "word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).checkpoint()
-    total = chars.agg(F.sum(F.size("chars"))).first()[0] or 0
+    # Three passes need the runs, and stripping and cutting the texts costs more than reading them again.
+    runs = runs.checkpoint()
+    every = F.concat(*[overlapping(F.col("run"), size) for size in range(1, LONGEST_NEW_WORD + 1)])
+    found = runs.select(F.explode(every).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = found.where(F.col("n") >= min_count).withColumn("size", F.length("word")).checkpoint()
+    total = runs.agg(F.sum(F.length("run"))).first()[0] or 0
     unknown = counts.where("size > 1").join(normalized.select("word"), "word", "left_anti")
     # Parts of a frequent word are at least as frequent, so all of their counts are there.
     parts = unknown.select("word", "n", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
@@ -158,8 +165,13 @@ def new_words(
     bound = F.log(F.col("n").cast("double") * total / (F.col("n_left").cast("double") * F.col("n_right")))
     firm = parts.join(sized("left"), "left").join(sized("right"), "right").groupBy("word", "n").agg(F.round(F.min(bound), 6).alias("cohesion"))
     firm = firm.where(F.col("cohesion") >= min_cohesion).checkpoint()
-    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("char")), F.struct(F.lit(1).alias("side"), F.col("after").alias("char"))))
-    beside = found.join(firm.select("word"), "word", "left_semi").select("word", sides.alias("b")).groupBy("word", "b.side", "b.char").agg(F.count(F.lit(1)).alias("c"))
+    # Each word with the characters next to it; a space stands for a run's edge.
+    edged = F.concat(F.lit(" "), F.col("run"), F.lit(" "))
+    around = runs.select(F.explode(F.concat(*[overlapping(edged, size + 2) for size in range(2, LONGEST_NEW_WORD + 1)])).alias("around"))
+    used = around.select(F.substring("around", F.lit(2), F.length("around") - 2).alias("word"), "around")
+    char = lambda side, at: F.struct(F.lit(side).alias("side"), F.substring("around", at, 1).alias("char"))
+    sides = F.explode(F.array(char(0, 1), char(1, -1)))
+    beside = used.join(firm.select("word"), "word", "left_semi").select("word", sides.alias("b")).groupBy("word", "b.side", "b.char").agg(F.count(F.lit(1)).alias("c"))
     share = F.col("c") / F.sum("c").over(Window.partitionBy("word", "side"))
     entropy = beside.withColumn("p", share).groupBy("word", "side").agg((-F.sum(F.col("p") * F.log("p"))).alias("entropy"))
     freedom = entropy.groupBy("word").agg(F.round(F.min("entropy"), 6).alias("freedom"))

@@ -69,3 +69,13 @@ def test_texts_keep_their_own_words_when_handed_on_in_parts(spark):
     df = spark.range(0, 2 * P.CUT_TEXTS + 7, 1, 1).selectExpr("id", "concat('研究生命起源 n', id) AS text")
     got = {r.id: r.words for r in P.add_best_words(df, "text", "words", lexicon(spark)).collect()}
     assert got == {i: ["研究", "生命", "起源", f"n{i}"] for i in range(2 * P.CUT_TEXTS + 7)}
+
+
+def test_new_words_cut_the_texts_once_and_keep_rare_characters_whole(spark):
+    rng = random.Random(2)
+    # Made-up texts; the first character of the hidden word takes two UTF-16 units.
+    texts = ["".join(rng.choice(["\U00020000乙", *"子丑寅卯辰巳午未"]) for _ in range(30)) for _ in range(40)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = P.new_words(df, "text", lexicon(spark), min_cohesion=1.5)
+    assert "lower(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.word: r.n for r in found.collect()}["\U00020000乙"] == sum(t.count("乙") for t in texts)
